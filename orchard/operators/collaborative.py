@@ -156,5 +156,6 @@ def recommend_item_based(train: DataFrame, neighbours: DataFrame, n: int = 10, u
     scores = (seen.join(nb, item).groupBy(user, "dst").agg(F.sum("sim").alias("score"))
               .withColumnRenamed("dst", item)
               .join(seen, [user, item], "left_anti"))
-    return (top_k(scores, user, [F.col("score").desc(), F.col(item).asc()], n)
+    # Summed scores are rounded for ranking only, so summation order cannot break ties.
+    return (top_k(scores, user, [F.round("score", 9).desc(), F.col(item).asc()], n)
             .select(user, "rank", item, "score"))

@@ -195,7 +195,7 @@ s AS (SELECT t.user_id, nb.dst AS movie_id, sum(nb.sim) AS score
       FROM t JOIN ({ITEM_NEIGHBOURS_SQL}) nb ON nb.src = t.movie_id GROUP BY 1, 2),
 u AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = s.user_id AND t.movie_id = s.movie_id))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM u) r
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM u) r
 WHERE rank <= 10"""
 
 
