@@ -33,13 +33,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir). Raises if
-    neither is set: jobs that cut lineage must write to storage every executor can reach.
+    Read from the SparkContext or ``spark.checkpoint.dir``. Only a local-mode session
+    with neither set gets a fresh folder of its own (there every task runs on this machine);
+    on a cluster an unset checkpoint folder is an error, since checkpoints must live on
+    storage every executor can reach.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            import tempfile
+
+            d = tempfile.mkdtemp(prefix="orchard-checkpoints-")
         if d:
             sc.setCheckpointDir(d)
             d = sc.getCheckpointDir()
@@ -62,3 +68,13 @@ def materialise(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def fit_input(df):
+    """Training input for an iterative MLlib fit, read back from a reliable checkpoint.
+
+    Iterative optimisers launch one job per iteration; reading a checkpoint keeps each
+    task's lineage (and its deserialisation cost) to a single file scan, and a lost
+    executor recomputes from the checkpoint rather than from the raw tables.
+    """
+    return materialise(df)
