@@ -279,3 +279,135 @@ def card_pca_projection(spark: SparkSession, base: str) -> DataFrame:
             e = e + cexpr * float(w)
         proj.append(e.alias(f"pc{j + 1}"))
     return sp.select("txn_id", *proj)
+
+
+# ------------------------------------------------------------------ fraud detection end to end
+
+MIN_RECALL = 0.8
+
+
+def fraud_detection_model(spark: SparkSession, base: str):
+    """Impute and scale with train statistics, weight classes on train rows, fit a logistic
+    regression, and pick the largest threshold with validation recall >= MIN_RECALL.
+
+    Returns (scored rows of all splits with ``score``, threshold).
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    from orchard.functions.stats import exact_quantiles
+
+    pay = payments(spark, base)
+    train = _train(pay)
+    med = P.fit_medians(train, NUMERIC)
+    filled = P.fill_missing(pay, med, NUMERIC, len(NUMERIC)).drop("n_filled")
+    stats = P.fit_standard(_train(filled), NUMERIC)
+    scaled = P.apply_standard(filled, stats, NUMERIC)
+    data = _assemble(scaled, NUMERIC).withColumn("label", F.col("is_fraud").cast("double"))
+    weighted = fit_input(P.balanced_weights(_train(data), "is_fraud").select("features", "label", "weight"))
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
+                               maxIter=200, tol=1e-8).fit(weighted)
+    scored = model.transform(data).withColumn("score", vector_to_array("probability")[1]) \
+        .select("txn_id", "is_fraud", "split", "score")
+    pos = scored.where((F.col("split") == "validation") & (F.col("is_fraud") == 1)).select("score")
+    n_pos = pos.count()
+    if n_pos == 0:
+        return scored, 0.5
+    k = -(-int(MIN_RECALL * n_pos * 1_000_000) // 1_000_000)
+    # The k-th largest positive score: ascending position n_pos − k (0-based).
+    p = (n_pos - k) / (n_pos - 1) if n_pos > 1 else 0.0
+    thr = exact_quantiles(pos, [], "score", [p]).first()["q0"]
+    return scored, float(thr)
+
+
+def fraud_detection(spark: SparkSession, base: str) -> DataFrame:
+    scored, thr = fraud_detection_model(spark, base)
+    return scored.where(F.col("split") == "test").select("txn_id", "is_fraud", "score",
+                                                        (F.col("score") >= thr).alias("flagged"))
+
+
+def fraud_validation_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and false-positive rate over a threshold grid on validation rows."""
+    from orchard.operators.evaluation import threshold_sweep
+
+    scored, _ = fraud_detection_model(spark, base)
+    return threshold_sweep(scored.where(F.col("split") == "validation"), "is_fraud", "score",
+                           [k / 100 for k in range(1, 100)])
+
+
+def fraud_test_confusion(spark: SparkSession, base: str) -> DataFrame:
+    from orchard.operators.evaluation import classification_report
+
+    return classification_report(fraud_detection(spark, base).withColumn("pred", F.col("flagged").cast("int")),
+                                 "is_fraud", "pred")
+
+
+# ------------------------------------------------------------------ clustering
+
+def _cluster_points(spark, base):
+    return _complete(scaled_payments(spark, base), V_COLS)
+
+
+def card_kmeans_model(spark: SparkSession, base: str, k: int = 8, seeds=(1, 2, 3)):
+    """Best of a few seeded k-means|| fits (lowest within-cluster squared error)."""
+    from pyspark.ml.clustering import KMeans
+
+    pts = fit_input(_assemble(_cluster_points(spark, base), V_COLS).select("txn_id", "features"))
+    best = None
+    for s in seeds:
+        m = KMeans(k=k, seed=s, maxIter=100, tol=1e-9, featuresCol="features").fit(pts)
+        cost = m.summary.trainingCost
+        if best is None or cost < best[0]:
+            best = (cost, m)
+    return best[1], pts
+
+
+def card_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    model, pts = card_kmeans_model(spark, base)
+    centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+                                    "cluster int, centre array<double>")
+    out = model.transform(pts).select("txn_id", F.col("prediction").cast("int").alias("cluster"),
+                                      vector_to_array("features").alias("x"))
+    d = F.aggregate(F.zip_with("x", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+    # k centres: a bounded broadcast.
+    return out.join(F.broadcast(centres), "cluster").select("txn_id", "cluster", d.alias("sq_dist"))
+
+
+def card_kmeans_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster sizes and the squared-Euclidean silhouette of the k-means segmentation."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    model, pts = card_kmeans_model(spark, base)
+    pred = model.transform(pts)
+    sil = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
+                              distanceMeasure="squaredEuclidean").evaluate(pred)
+    return pred.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("size")) \
+        .withColumn("silhouette", F.lit(float(sil)))
+
+
+def card_gaussian_mixture(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """EM-fitted Gaussian mixture on scaled v1..v10: hard cluster and soft memberships per payment."""
+    from pyspark.ml.clustering import GaussianMixture
+    from pyspark.ml.functions import vector_to_array
+
+    pts = fit_input(_assemble(_cluster_points(spark, base), V_COLS).select("txn_id", "features"))
+    model = GaussianMixture(k=k, seed=3, maxIter=100, tol=1e-4, featuresCol="features").fit(pts)
+    out = model.transform(pts)
+    return out.select("txn_id", F.col("prediction").cast("int").alias("cluster"),
+                      vector_to_array("probability").alias("memberships"))
+
+
+# DBSCAN parameters in the (v1, v2) plane.
+DBSCAN_EPS = 0.02
+DBSCAN_MIN_PTS = 25
+
+
+def card_dbscan(spark: SparkSession, base: str) -> DataFrame:
+    from orchard.operators.clustering import dbscan
+
+    pay = payments(spark, base).where(F.col("v1").isNotNull() & F.col("v2").isNotNull() &
+                                      ~F.isnan("v1") & ~F.isnan("v2"))
+    return dbscan(pay.select(F.col("txn_id").alias("id"), F.col("v1").alias("x"), F.col("v2").alias("y")),
+                  DBSCAN_EPS, DBSCAN_MIN_PTS).withColumnRenamed("id", "txn_id")
