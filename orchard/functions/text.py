@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (full-width letters and digits become ASCII, ligatures split)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
