@@ -47,10 +47,17 @@ def apply_standard(df: DataFrame, stats: DataFrame, cols: list[str]) -> DataFram
 
 
 def fit_medians(train: DataFrame, cols: list[str]) -> DataFrame:
-    """One row of exact training medians (mean of the two middle values for an even count)."""
-    meds = [exact_quantiles(train.select(c), [], c, [0.5]).select(F.col("q0").alias(f"_med_{c}"))
-            for c in cols]
-    return reduce(lambda a, b: a.crossJoin(b), meds)
+    """One row of exact training medians (mean of the two middle values for an even count).
+
+    All columns are stacked into (column, value) rows and solved by one grouped exact
+    quantile job, then turned back into one row (columns named ``_med_<col>``).
+    """
+    stacked = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])).alias("s")) \
+        .select("s.column", "s.v")
+    q = exact_quantiles(stacked, ["column"], "v", [0.5])
+    return q.groupBy().pivot("column", cols).agg(F.first("q0")).select(
+        *[F.col(c).alias(f"_med_{c}") for c in cols])
 
 
 def fill_missing(df: DataFrame, medians: DataFrame, cols: list[str], max_missing: int) -> DataFrame:

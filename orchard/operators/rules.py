@@ -98,7 +98,8 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 def recommend_from_rules(items: DataFrame, rules: DataFrame, n: int = 3, basket: str = "basket_id",
                          item: str = "item") -> DataFrame:
     """Up to n absent consequents per basket from rules whose whole antecedent the basket holds."""
-    r = rules.withColumn("_rule", F.monotonically_increasing_id()) \
+    # A rule is identified by its antecedent and consequent.
+    r = rules.withColumn("_rule", F.struct("antecedent", "consequent")) \
         .withColumn("_alen", F.size("antecedent"))
     r = r.select("_rule", "_alen", "antecedent", "consequent", "confidence", "lift")
     ante_items = r.select("_rule", "_alen", F.explode("antecedent").alias(item))

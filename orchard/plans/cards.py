@@ -299,16 +299,26 @@ def fraud_detection_model(spark: SparkSession, base: str):
 
     pay = payments(spark, base)
     train = _train(pay)
-    med = P.fit_medians(train, NUMERIC)
+    med = fit_input(P.fit_medians(train, NUMERIC))
     filled = P.fill_missing(pay, med, NUMERIC, len(NUMERIC)).drop("n_filled")
-    stats = P.fit_standard(_train(filled), NUMERIC)
+    stats = fit_input(P.fit_standard(_train(filled), NUMERIC))
     scaled = P.apply_standard(filled, stats, NUMERIC)
-    data = _assemble(scaled, NUMERIC).withColumn("label", F.col("is_fraud").cast("double"))
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    scaled = scaled.withColumn("label", F.col("is_fraud").cast("double")) \
+        .withColumn("merchant_s", F.col("merchant_cat").cast("string"))
+    # Merchant category is a code, not a magnitude: one-hot with a slot for unseen codes.
+    prep = Pipeline(stages=[
+        StringIndexer(inputCol="merchant_s", outputCol="merchant_i", handleInvalid="keep"),
+        OneHotEncoder(inputCol="merchant_i", outputCol="merchant_v", handleInvalid="keep", dropLast=False),
+        VectorAssembler(inputCols=[*NUMERIC, "merchant_v"], outputCol="features")]).fit(_train(scaled))
+    data = prep.transform(scaled)
     weighted = fit_input(P.balanced_weights(_train(data), "is_fraud").select("features", "label", "weight"))
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
-                               maxIter=200, tol=1e-8).fit(weighted)
-    scored = model.transform(data).withColumn("score", vector_to_array("probability")[1]) \
-        .select("txn_id", "is_fraud", "split", "score")
+                               maxIter=100, tol=1e-6).fit(weighted)
+    scored = fit_input(model.transform(data).withColumn("score", vector_to_array("probability")[1])
+                       .select("txn_id", "is_fraud", "split", "score"))
     pos = scored.where((F.col("split") == "validation") & (F.col("is_fraud") == 1)).select("score")
     n_pos = pos.count()
     if n_pos == 0:
@@ -411,3 +421,41 @@ def card_dbscan(spark: SparkSession, base: str) -> DataFrame:
                                       ~F.isnan("v1") & ~F.isnan("v2"))
     return dbscan(pay.select(F.col("txn_id").alias("id"), F.col("v1").alias("x"), F.col("v2").alias("y")),
                   DBSCAN_EPS, DBSCAN_MIN_PTS).withColumnRenamed("id", "txn_id")
+
+
+# ------------------------------------------------------------------ SQL statements
+
+_PAY = """(SELECT DISTINCT * FROM card_txns)"""
+_TRAIN_PAY = f"(SELECT * FROM {_PAY} p WHERE ts < TIMESTAMPTZ '2025-03-14 00:00:00+00')"
+_NUM = NUMERIC
+
+CARD_FEATURE_SCALING_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _NUM)
+    + f" FROM {_TRAIN_PAY} t) SELECT txn_id, "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 "
+                f"ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in _NUM)
+    + f" FROM {_PAY} p, s")
+
+CARD_MISSING_FILL_SQL = (
+    "WITH m AS (SELECT " + ", ".join(f"median({c}) AS d_{c}" for c in _NUM) + f" FROM {_TRAIN_PAY} t), "
+    "k AS (SELECT *, " + " + ".join(f"CAST({c} IS NULL OR isnan({c}) AS INTEGER)" for c in _NUM)
+    + f" AS n_filled FROM {_PAY} p) SELECT txn_id, "
+    + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN d_{c} ELSE {c} END AS {c}" for c in _NUM)
+    + ", CAST(n_filled AS INTEGER) AS n_filled FROM k, m WHERE n_filled <= 2")
+
+CARD_AMOUNT_OUTLIERS_SQL = f"""
+WITH q AS (SELECT merchant_cat, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3
+           FROM {_PAY} p WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY merchant_cat)
+SELECT p.txn_id, p.merchant_cat, p.amount, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+       CASE WHEN p.amount IS NULL THEN NULL ELSE p.amount < q1 - 1.5 * (q3 - q1) OR p.amount > q3 + 1.5 * (q3 - q1) END
+         AS is_outlier
+FROM {_PAY} p LEFT JOIN q USING (merchant_cat)"""
+
+FRAUD_CLASS_WEIGHTS_SQL = f"""
+WITH t AS {_TRAIN_PAY}, c AS (SELECT is_fraud, count(*) AS n_c FROM t GROUP BY is_fraud)
+SELECT txn_id, is_fraud, (SELECT count(*) FROM t) / (2 * n_c) AS weight FROM t JOIN c USING (is_fraud)"""
+
+CARD_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_rate, "
+    f"count(DISTINCT {c}) AS n_distinct, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, "
+    f"avg({c}) AS mean, stddev_samp({c}) AS stddev FROM {_PAY} p" for c in ["merchant_cat", *_NUM])

@@ -221,3 +221,15 @@ AD_PRICE_BANDS_SQL = """
 SELECT adgroup_id, price, CAST(floor(log10(price)) AS INTEGER) AS band,
        '10^' || CAST(CAST(floor(log10(price)) AS INTEGER) AS VARCHAR) AS band_label, brand_id IS NOT NULL AS has_brand
 FROM ad_groups WHERE price > 0 AND price < 99999999"""
+
+
+def write_behavior_ingest(spark: SparkSession, base: str, target: str) -> dict:
+    """Write the ingest table partitioned by day (rerunning a day replaces only that day)
+    and return the counts of kept and rejected rows.
+    """
+    from orchard.sources.writers import write_partitioned
+
+    raw = read_table(spark, base, "behavior_log")
+    clean, rejected = B.normalise_behavior(raw)
+    write_partitioned(clean, target, "day")
+    return {"kept": spark.read.parquet(target).count(), "rejected": rejected.count()}

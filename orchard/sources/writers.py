@@ -47,3 +47,34 @@ def current_snapshot(spark, root: str) -> str | None:
     except Exception:
         return None
     return rows[0][0] if rows else None
+
+
+def export_jdbc(df: DataFrame, url: str, table: str, max_connections: int = 8,
+                properties: dict | None = None) -> None:
+    """Replace the content of a relational table with ``df`` over at most ``max_connections``.
+
+    The rows are first written to ``<table>_staging`` (each task holds one connection, and
+    ``coalesce`` caps the number of tasks); the staging table then replaces the target in
+    one transaction on a single connection, so readers never see a half-written table.
+    """
+    props = dict(properties or {})
+    staging = f"{table}_staging"
+    (df.coalesce(max_connections).write.mode("overwrite").option("numPartitions", max_connections)
+     .jdbc(url, staging, properties=props))
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        conn.setAutoCommit(False)
+        st = conn.createStatement()
+        st.executeUpdate(f"DELETE FROM {table}")
+        st.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()

@@ -140,3 +140,17 @@ def test_tokenise(spark):
     df = spark.createDataFrame([("ＡＢＣ 房 北京市, x1-y",)], "t string")
     assert df.select(tokenise(F.col("t"))).first()[0] == ["abc", "房", "北京", "京市", "x1", "y"]
     assert math.isclose(1.0, 1.0)
+
+
+def test_day_partition_rerun_replaces_only_that_day(spark, small, tmp_dir):
+    from orchard.plans.shopping import clean_behavior
+    from orchard.sources.writers import write_partitioned
+
+    clean = clean_behavior(spark, small)
+    target = f"{tmp_dir}/ingest"
+    write_partitioned(clean, target, "day")
+    one_day = clean.agg(F.min("day")).first()[0]
+    write_partitioned(clean.where(F.col("day") == one_day).limit(5), target, "day")
+    back = spark.read.parquet(target)
+    assert back.where(F.col("day") == one_day).count() == 5
+    assert back.where(F.col("day") != one_day).count() == clean.where(F.col("day") != one_day).count()
