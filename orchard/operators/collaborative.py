@@ -97,11 +97,12 @@ def set_jaccard(members: DataFrame, group: str, member: str, min_overlap: int =
     sb = sizes.select(F.col(group).alias("b"), F.col("size").alias("size_b"))
     p = pairs.join(sa, "a").join(sb, "b")
     jac = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
-    fwd = p.select(F.col("a").alias("src"), F.col("b").alias("dst"), "overlap", jac.alias("jaccard"),
-                   F.col("size_a").alias("src_size"))
-    back = p.select(F.col("b").alias("src"), F.col("a").alias("dst"), "overlap", jac.alias("jaccard"),
-                    F.col("size_b").alias("src_size"))
-    return fwd.unionByName(back)
+    # Both directions from one pass over the pair table.
+    both = F.explode(F.array(
+        F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("size_a").alias("src_size")),
+        F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("size_b").alias("src_size")))).alias("e")
+    return p.select(both, "overlap", jac.alias("jaccard")).select(
+        "e.src", "e.dst", "overlap", "jaccard", "e.src_size")
 
 
 def nearest_neighbours(sims: DataFrame, k: int = 20) -> DataFrame:
