@@ -76,3 +76,22 @@ def test_lfm_beats_mean(spark, small):
     r = lfm.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("m"),
                 F.sqrt(F.avg((F.col("rating") - F.lit(mu)) ** 2)).alias("b")).first()
     assert r.m <= 0.95 * r.b
+
+
+def test_arima_recovers_ar1(spark):
+    import pandas as pd
+
+    from orchard.plans.series import _arima_reducer
+
+    rng = np.random.default_rng(11)
+    # Made-up AR(1) series for the test: y_t = 5 + 0.6 (y_{t-1} - 5) + e_t.
+    y = [5.0]
+    for _ in range(599):
+        y.append(5 + 0.6 * (y[-1] - 5) + rng.normal())
+    pdf = pd.DataFrame({"series_id": "s", "hour": pd.date_range("2025-03-01", periods=600, freq="h"), "value": y})
+    out = _arima_reducer(pdf)
+    assert (out["status"] == "ok").all() and len(out) == 24
+    assert int(out["d"].iloc[0]) == 0
+    # The one-step forecast is close to the AR(1) conditional mean.
+    assert out["forecast"].iloc[0] == pytest.approx(5 + 0.6 * (y[-1] - 5), abs=0.35)
+    assert (out["lower"] < out["forecast"]).all() and (out["forecast"] < out["upper"]).all()
