@@ -36,7 +36,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan ``<base>/<name>.parquet`` with its declared schema."""
+    """Scan ``<base>/<name>.parquet`` with its declared schema.
+
+    Days, hours and calendar boundaries in every job are UTC, so the session time zone is
+    pinned to UTC here, where each job starts.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
