@@ -131,7 +131,8 @@ def fraud_decision_tree(spark: SparkSession, base: str) -> DataFrame:
 
     model, data = fraud_tree_fit(spark, base)
     scored = model.transform(data.where(F.col("split") == "test"))
-    rate = vector_to_array("probability")[1]
+    # With a single class in the training rows the probability vector has one entry.
+    rate = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
     return scored.select("txn_id", "is_fraud", F.when(rate >= 0.5, 1).otherwise(0).alias("predicted"),
                          rate.alias("leaf_fraud_rate"))
 
@@ -173,18 +174,30 @@ def _svm_data(spark, base):
 
 
 def _fit_svm(train, feature_cols, reg=0.001):
+    """Weighted LinearSVC, or None when the training rows hold a single class."""
     from pyspark.ml.classification import LinearSVC
 
+    if train.select("is_fraud").distinct().limit(2).count() < 2:
+        return None
+
     data = P.balanced_weights(train, "is_fraud").withColumn("label", F.col("is_fraud").cast("double"))
     data = fit_input(_assemble(data, feature_cols).select("features", "label", "weight"))
     return LinearSVC(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
                      maxIter=60, tol=1e-5, standardization=False).fit(data)
 
 
+def _svm_margin(model, cols, train):
+    """The model's margin, or a constant one of the only training class's sign."""
+    if model is not None:
+        return linear_score(cols, model.coefficients.toArray(), model.intercept)
+    only = train.select("is_fraud").first()
+    return F.lit(1.0 if only is not None and only[0] == 1 else -1.0)
+
+
 def fraud_linear_svm(spark: SparkSession, base: str) -> DataFrame:
     sp = _svm_data(spark, base)
     m = _fit_svm(_train(sp), NUMERIC)
-    margin = linear_score(NUMERIC, m.coefficients.toArray(), m.intercept)
+    margin = _svm_margin(m, NUMERIC, _train(sp))
     return sp.where(F.col("split") == "test").select("txn_id", "is_fraud", margin.alias("margin"),
                                                     (margin > 0).alias("predicted"))
 
@@ -210,7 +223,7 @@ def fraud_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
     mapped = sp.select("txn_id", "is_fraud", "split", *feats)
     names = [f"rff{k}" for k in range(RFF_DIM)]
     m = _fit_svm(_train(mapped), names)
-    margin = linear_score(names, m.coefficients.toArray(), m.intercept)
+    margin = _svm_margin(m, names, _train(mapped))
     return mapped.where(F.col("split") == "test").select("txn_id", "is_fraud", margin.alias("margin"),
                                                         (margin > 0).alias("predicted"))
 
@@ -220,6 +233,8 @@ def fraud_discriminant_fit(spark: SparkSession, base: str):
     train = _complete(_train(scaled_payments(spark, base)), V_COLS)
     rows = {r["is_fraud"]: r for r in cross_moments(train, V_COLS, ["is_fraud"]).collect()}
     d = len(V_COLS)
+    if 0 not in rows or 1 not in rows:
+        return None  # The direction is undefined unless both classes have training rows.
     means, sw = {}, np.zeros((d, d))
     for c in (0, 1):
         n, s, p = moments_to_numpy(rows[c], d)
@@ -236,13 +251,15 @@ def fraud_discriminant_fit(spark: SparkSession, base: str):
 
 def fraud_discriminant_direction(spark: SparkSession, base: str) -> DataFrame:
     w = fraud_discriminant_fit(spark, base)
-    return spark.createDataFrame([(c, float(x)) for c, x in zip(V_COLS, w)], "feature string, weight double")
+    vals = [None] * len(V_COLS) if w is None else [float(x) for x in w]
+    return spark.createDataFrame(list(zip(V_COLS, vals)), "feature string, weight double")
 
 
 def fraud_discriminant_projection(spark: SparkSession, base: str) -> DataFrame:
     w = fraud_discriminant_fit(spark, base)
     sp = _complete(scaled_payments(spark, base), V_COLS)
-    return sp.select("txn_id", "is_fraud", linear_score(V_COLS, w).alias("projection"))
+    proj = F.lit(None).cast("double") if w is None else linear_score(V_COLS, w)
+    return sp.select("txn_id", "is_fraud", proj.alias("projection"))
 
 
 def card_pca_fit(spark: SparkSession, base: str, k: int = 3):
