@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import batched
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -41,3 +43,10 @@ def slices(texts: list[str], most_chars: int = 1_000_000) -> Iterator[list[str]]
             part, size = [], 0
     if part:
         yield part
+
+
+def count_frames(counts: Mapping, key: str = "key", most_rows: int = 50_000) -> Iterator[pd.DataFrame]:
+    """A task's counts as frames of bounded size, with columns ``key`` and ``docs``."""
+    for part in batched(counts.items(), most_rows):
+        keys, values = zip(*part)
+        yield pd.DataFrame({key: pd.Series(keys, dtype=object), "docs": values})

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orchard.llm.common import count_frames
 from orchard.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -134,7 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
             counts: Counter = Counter()
             for batch in batches:
                 counts.update(windows.value.count(batch["text"]))
-            yield pd.DataFrame({"shingle": [b" ".join(s) for s in counts], "docs": list(counts.values())})
+            yield from count_frames({b" ".join(s): n for s, n in counts.items()}, "shingle")
 
         counted = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "shingle binary, docs long")
                    .groupBy("shingle").agg(F.sum("docs")).collect())  # no more rows than the block has shingles
