@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -47,11 +49,16 @@ BLOCK_SCHEMA = ("file string, first_doc long, block int, symbols binary, frequen
                 "lengths binary, states binary, stream binary, checkpoints binary, checksum long")
 
 
+#: Signs between a letter and white space. They never merge with the letters before them.
+ENDING = re.compile(r"(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])([!-&(-/:-=?@[-^`{}~]+)(?=[ \n]|\Z)")
+
+
 class WordTokenizer:
     """Encodes texts with the tokenizers library, word by word and remembered.
 
-    The vocabulary drops white space before it merges anything, so a text's ids are those of
-    its parts between spaces and line ends, one after the other.
+    The vocabulary drops white space and parts letters from signs before it merges anything,
+    so a text's ids are those of its words and signs, one after the other. It also
+    lower-cases, which is done here for plain ASCII texts so that there are fewer words.
     """
 
     def __init__(self, definition: str):
@@ -64,13 +71,14 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         for part in slices(texts):
-            split = [text.replace("\n", " ").split(" ") for text in part]
+            split = [ENDING.sub(r" \1", text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+                     for text in part]
             words = set(chain.from_iterable(split))
             if len(self.words) + len(words) > REMEMBERED:
                 self.words.clear()
             new = list(words - self.words.keys())
             for word, coded in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                self.words[word] = np.array(coded.ids, "<u4").tobytes()
+                self.words[word] = array("I", coded.ids).tobytes()
             known = self.words.__getitem__
             for own in split:
                 yield b"".join(map(known, own))
