@@ -16,6 +16,8 @@ from orchard.sources.tables import read_table
 MOST_SHARE = 0.05
 #: ... if at least so many pages have it; a small site gives no evidence.
 LEAST_PAGES = 10
+#: Parts that each site's pages are dealt into.
+PARTS = 64
 
 SITE_LINES_SQL = """
 WITH pages AS (
@@ -73,18 +75,21 @@ def drop_site_lines(docs: DataFrame, site_col: str = "source", text_col: str = "
     or ``n_dropped`` are replaced.
     """
     own = site_boilerplate(docs, site_col, text_col, most_share, least_pages)
-    own = own.select(F.col("site").alias("__site"), F.col("dropped").alias("__dropped"))
+    # a site may have a third of all pages, so its pages and a copy of its short list go to many tasks
+    own = own.select(F.col("site").alias("__site"), F.col("dropped").alias("__dropped"),
+                     F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("__part"))
+    part = F.pmod(F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind)), F.lit(PARTS))
     lines = F.split(text_col, "\n")
     kept = F.when(F.col("__dropped").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.array_contains(F.col("__dropped"), _key(line))))
-    joined = docs.join(own, F.col(site_col) == F.col("__site"), "left").withColumn("__kept", kept)
+    joined = docs.join(own, (F.col(site_col) == F.col("__site")) & (part == F.col("__part")), "left").withColumn("__kept", kept)
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return (joined.withColumns({"n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(n_lines).cast("long"),
                                 text_col: F.when(F.col("__dropped").isNull(), F.col(text_col))
                                            .otherwise(F.array_join("__kept", "\n"))})
             .withColumn("n_dropped", F.when(F.col(text_col).isNull(), 0)
                         .otherwise(F.col("n_lines") - F.size("__kept")).cast("long"))
-            .drop("__site", "__dropped", "__kept"))
+            .drop("__site", "__dropped", "__part", "__kept"))
 
 
 def site_lines(spark: SparkSession, folder: str) -> DataFrame:
