@@ -1,4 +1,4 @@
-"""orchard: recommendation, machine learning and time-series jobs on Spark DataFrames.
+"""orchard: recommendation, modelling and time-series jobs on Spark DataFrames.
 
 Sub-packages:
 

@@ -1,10 +1,11 @@
-"""Density-based clustering (DBSCAN) in the plane as grid joins and label propagation."""
+"""Density-based clustering (DBSCAN) in the plane as grid joins and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators.components import connected_components
 from orchard.session import materialise
 
 
@@ -24,25 +25,6 @@ def neighbour_pairs(points: DataFrame, eps: float) -> DataFrame:
     return probe.join(build, ["cx", "cy"]).where((F.col("a") != F.col("b")) & (d2 <= eps * eps)).select("a", "b")
 
 
-def connected_min_label(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    Iterated min-label propagation over the (symmetric) edge table; each round is a join and
-    an aggregate, and is checkpointed so lineage stays one round deep.
-    """
-    labels = materialise(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        nbr = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")) \
-            .agg(F.min("label").alias("nl"))
-        new = labels.join(nbr, "id", "left").select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        new = materialise(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
-
-
 def dbscan(points: DataFrame, eps: float, min_pts: int) -> DataFrame:
     """DBSCAN over (id, x, y): cluster (smallest core id of its core component) and is_core.
 
@@ -55,7 +37,9 @@ def dbscan(points: DataFrame, eps: float, min_pts: int) -> DataFrame:
         "id", (F.coalesce("n", F.lit(1)) >= min_pts).alias("is_core"))
     cores = flags.where("is_core").select("id")
     core_edges = pairs.join(cores.withColumnRenamed("id", "a"), "a").join(cores.withColumnRenamed("id", "b"), "b")
-    labels = connected_min_label(core_edges, cores)
+    linked = connected_components(core_edges.where("a < b"), "a", "b")
+    labels = cores.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("label"))
     border = (pairs.join(labels.withColumnRenamed("id", "b"), "b")
               .join(flags.where(~F.col("is_core")).withColumnRenamed("id", "a"), "a")
               .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("blabel")))

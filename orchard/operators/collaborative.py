@@ -44,7 +44,7 @@ def item_cosine(train: DataFrame, min_overlap: int = 2, user: str = "user_id",
                 item: str = "movie_id", **salt) -> DataFrame:
     """Item-item cosine over whole rating vectors; ordered pairs with overlap >= min_overlap."""
     r = train.select(user, item, "rating")
-    norms = r.groupBy(item).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+    norms = r.groupBy(item).agg(F.sum(F.col("rating") * F.col("rating")).alias("norm"))
     pairs = (pair_rows(r, user, item, ["rating"], **salt)
              .groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("overlap"),
@@ -54,7 +54,7 @@ def item_cosine(train: DataFrame, min_overlap: int = 2, user: str = "user_id",
     nb = norms.select(F.col(item).alias("b"), F.col("norm").alias("nb"))
     sims = (pairs.join(na, "a").join(nb, "b")
             .select(F.col("a").alias("src"), F.col("b").alias("dst"),
-                    (F.col("dot") / (F.col("na") * F.col("nb"))).alias("sim"), "overlap"))
+                    (F.col("dot") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim"), "overlap"))
     return mirror(sims).select("src", "dst", "sim", "overlap")
 
 

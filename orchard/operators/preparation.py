@@ -83,9 +83,12 @@ def iqr_fences(df: DataFrame, group: list[str], value: str, k: float = 1.5) -> D
     return q.select(*group, (F.col("q0") - k * iqr).alias("lower"), (F.col("q1") + k * iqr).alias("upper"))
 
 
-def balanced_weights(train: DataFrame, label: str) -> DataFrame:
-    """weight = n / (classes · n_class), so every class carries the same total weight."""
+def balanced_weights(train: DataFrame, label: str, classes: int = 2) -> DataFrame:
+    """weight = n / (classes · n_class), so every class carries the same total weight.
+
+    ``classes`` counts the classes that exist, also those without a row in ``train``.
+    """
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    tot = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    w = counts.crossJoin(tot).select(label, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
+    tot = counts.agg(F.sum("_nc").alias("_n"))
+    w = counts.crossJoin(tot).select(label, (F.col("_n") / (classes * F.col("_nc"))).alias("weight"))
     return train.join(F.broadcast(w), label)

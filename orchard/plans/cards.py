@@ -153,8 +153,11 @@ def fraud_gaussian_nb(spark: SparkSession, base: str) -> DataFrame:
     tot = train.agg(F.count(F.lit(1)).alias("n_all"))
     s = stats.crossJoin(tot)
     # One row holding both classes' parameters (two classes: a bounded broadcast).
-    wide = s.where(F.col("is_fraud") == 0).select(*[F.col(c).alias(f"c0_{c}") for c in s.columns]).crossJoin(
-        s.where(F.col("is_fraud") == 1).select(*[F.col(c).alias(f"c1_{c}") for c in s.columns]))
+    # A class without training rows has nulls.
+    wide = tot
+    for k in (0, 1):
+        wide = wide.join(s.where(F.col("is_fraud") == k).select(*[F.col(c).alias(f"c{k}_{c}") for c in s.columns]),
+                         F.lit(True), "left")
 
     def loglik(k):
         ll = F.log(F.col(f"c{k}_n") / F.col(f"c{k}_n_all"))
@@ -165,7 +168,8 @@ def fraud_gaussian_nb(spark: SparkSession, base: str) -> DataFrame:
 
     test = pay.where(F.col("split") == "test").crossJoin(F.broadcast(wide))
     l0, l1 = loglik(0), loglik(1)
-    return test.select("txn_id", "is_fraud", (1 / (1 + F.exp(l0 - l1))).alias("p_fraud"))
+    return test.select("txn_id", "is_fraud", F.when(F.col("c1_n").isNull(), 0.0).when(F.col("c0_n").isNull(), 1.0)
+                       .otherwise(1 / (1 + F.exp(l0 - l1))).alias("p_fraud"))
 
 
 def _svm_data(spark, base):

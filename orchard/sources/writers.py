@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -26,27 +28,32 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_snapshot(df: DataFrame, root: str, version: str) -> str:
-    """Write a new snapshot version under ``root`` and only then publish it.
+    """Write a new snapshot version under ``root``; versions sort by name.
 
-    The previous snapshot folder is left untouched until the new one is complete; the
-    ``_CURRENT`` pointer file is replaced last, so readers see either the old or the new
-    snapshot, never a half-written one.
+    A version counts once Spark has marked its folder complete, so readers see either the
+    old or the new snapshot, and a crash at any point leaves the old one in force. Each
+    attempt has a folder of its own; nothing is replaced.
     """
-    target = f"{root.rstrip('/')}/v={version}"
+    target = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
-    spark = df.sparkSession
-    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{root.rstrip('/')}/_CURRENT")
     return target
 
 
+def snapshot_versions(spark, root: str) -> list[str]:
+    """Paths of the complete snapshot versions under ``root``, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)
+            if n.startswith("v=") and fs.exists(hadoop.Path(f"{root.rstrip('/')}/{n}/_SUCCESS"))]
+
+
 def current_snapshot(spark, root: str) -> str | None:
-    """Path of the published snapshot under ``root``, or None if nothing is published."""
-    try:
-        rows = spark.read.text(f"{root.rstrip('/')}/_CURRENT").collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+    """Path of the newest complete snapshot under ``root``, or None if there is none."""
+    return (snapshot_versions(spark, root) or [None])[-1]
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, max_connections: int = 8,

@@ -63,7 +63,6 @@ def test_approx_daily_users_error(spark, small):
     a = shopping.approx_daily_users(spark, small)
     e = shopping.daily_traffic_stats(spark, small)
     for r in a.join(e, ["day", "action"]).collect():
-        assert r.actions == r.actions
         if r.users >= 1000:
             assert abs(r.approx_users - r.users) <= 0.05 * r.users
         else:

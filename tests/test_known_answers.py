@@ -34,7 +34,7 @@ def test_salted_pairs_equal_plain(spark, small):
 
     train = holdout_split(spark, small).where("split = 'train'")
     plain = C.item_cosine(train, 2)
-    salted = C.item_cosine(train, 2, hot_degree=3, max_salt=4)
+    salted = C.item_cosine(train, 2, hot_degree=3)
     key = ["src", "dst"]
     a = {(r.src, r.dst): r.sim for r in plain.select(*key, "sim").collect()}
     b = {(r.src, r.dst): r.sim for r in salted.select(*key, "sim").collect()}
@@ -139,7 +139,6 @@ def test_tokenise(spark):
     # Made-up text for the test: full-width letters, Han runs of one and three characters.
     df = spark.createDataFrame([("ＡＢＣ 房 北京市, x1-y",)], "t string")
     assert df.select(tokenise(F.col("t"))).first()[0] == ["abc", "房", "北京", "京市", "x1", "y"]
-    assert math.isclose(1.0, 1.0)
 
 
 def test_day_partition_rerun_replaces_only_that_day(spark, small, tmp_dir):
