@@ -20,7 +20,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -42,8 +42,8 @@ FILE_IDS = 16_000_000
 #: Frequencies of a table sum up to two to this power.
 SCALE_BITS = 18
 LOWEST = np.uint64(1 << 31)
-#: Words that a Python worker remembers (some 150 MB); beyond that it starts anew.
-REMEMBERED = 600_000
+#: Words that a Python worker remembers (some 200 MB); beyond that it starts anew.
+REMEMBERED = 900_000
 
 BLOCK_SCHEMA = ("file string, first_doc long, block int, symbols binary, frequencies binary, doc_ids binary, "
                 "lengths binary, states binary, stream binary, checkpoints binary, checksum long")
@@ -51,6 +51,7 @@ BLOCK_SCHEMA = ("file string, first_doc long, block int, symbols binary, frequen
 
 #: Signs between a letter and white space. They never merge with the letters before them.
 ENDING = re.compile(r"(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])([!-&(-/:-=?@[-^`{}~]+)(?=[ \n]|\Z)")
+LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 
 
 class WordTokenizer:
@@ -66,6 +67,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
+        vocabulary = self.library.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -76,12 +80,27 @@ class WordTokenizer:
             words = set(chain.from_iterable(split))
             if len(self.words) + len(words) > REMEMBERED:
                 self.words.clear()
-            new = list(words - self.words.keys())
-            for word, coded in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                self.words[word] = array("I", coded.ids).tobytes()
-            known = self.words.__getitem__
-            for own in split:
-                yield b"".join(map(known, own))
+            self.learn([word for word in words if word not in self.words])
+            own = {word: self.words[word] for word in words}  # a small table is faster to look up in
+            for text in split:
+                yield b"".join(map(own.__getitem__, text))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, those of letters many at a time: each of their ids tells if it ends a word."""
+        plain = [word for word in words if LETTERS.fullmatch(word)]
+        groups = list(batched(plain, 256))
+        rest = [word for word in words if not LETTERS.fullmatch(word)]
+        for group, coded in zip(groups, self.library.encode_batch_fast([" ".join(g) for g in groups],
+                                                                       add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                self.words.update(zip(group, (raw[a:b] for a, b in zip([0, *ends], ends))))
+            else:  # a vocabulary without marks at word ends
+                rest += group
+        for word, coded in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
+            self.words[word] = array("I", coded.ids).tobytes()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
