@@ -149,10 +149,8 @@ class PieceCodec:
         pieces = self.merge(SPACE + word.replace(" ", SPACE))
         return ",".join(self.ids[x] if x in self.ids else self.byte_ids(x) for x in pieces)
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode new words, checked against the library in one call."""
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words.clear()
         short = [w for w in words if 0 < len(w) <= LONG_WORD]
         long = [w for w in words if len(w) > LONG_WORD]
         own = (self.merge_all(short) if short else []) + [self.encode_word(w) for w in long]
@@ -165,13 +163,13 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> Iterator[str]:
         for part in slices(texts):
             split = [split_words(text) for text in part]
-            if new := set(chain.from_iterable(split)) - self.words.keys():
-                if len(self.words) + len(new) > REMEMBERED:
-                    new = set(chain.from_iterable(split))
-                self.learn(new)
-            known = self.words.__getitem__
-            for words in split:
-                yield ",".join(map(known, words))
+            words = set(chain.from_iterable(split))
+            if len(self.words) + len(words) > REMEMBERED:
+                self.words.clear()
+            self.learn([word for word in words if word not in self.words])
+            own = {word: self.words[word] for word in words}  # a small table is faster to look up in
+            for text in split:
+                yield ",".join(map(own.__getitem__, text))
 
     def decode(self, ids: str) -> str:
         """The text of ids; the space before the first word goes."""
