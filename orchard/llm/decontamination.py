@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import count_frames
+from orchard.llm.common import count_frames, text_batches
 from orchard.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -126,7 +126,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     window are one window; null and empty texts have no words. Document ids are taken to be
     unique. The corpus is read twice per block of the benchmark: to count and to search.
     """
-    context = docs.sparkSession.sparkContext
+    context = text_batches(docs).sparkSession.sparkContext
     found = []
     for block in item_blocks(items, item_col, item_text_col):
         windows = context.broadcast(Windows(block, window_words))

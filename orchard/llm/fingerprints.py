@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orchard.llm.common import text_batches
 from orchard.operators.components import connected_components
 from orchard.session import materialise
 from orchard.sources.tables import read_table
@@ -58,7 +59,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, i
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col), of(F.col(text_col)).alias("print"))
+    return text_batches(docs).select(F.col(id_col), of(F.col(text_col)).alias("print"))
 
 
 class VantageTree:

@@ -24,13 +24,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import slices
+from orchard.llm.common import slices, text_batches
 from orchard.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words that a Python worker remembers (some 200 MB); beyond that it starts anew.
-REMEMBERED = 700_000
+#: Words that a Python worker remembers (some 120 MB); beyond that it starts anew.
+REMEMBERED = 500_000
 #: Words of more characters have an agenda of their own.
 LONG_WORD = 60
 #: The cost of a pair that is no piece.
@@ -212,10 +212,11 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
         for texts in batches:
-            ids = list(own.encode(texts.fillna("").tolist()))
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
+            for part in slices(texts.fillna("").tolist()):
+                ids = list(own.encode(part))
+                yield pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
 
-    coded = docs.select(F.col(id_col), code(F.col(text_col)).alias("coded"))
+    coded = text_batches(docs).select(F.col(id_col), code(F.col(text_col)).alias("coded"))
     return coded.select(id_col, "coded.ids", "coded.decoded")
 
 

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import count_frames, held_out, training_rows
+from orchard.llm.common import count_frames, held_out, text_batches, training_rows
 from orchard.session import materialise
 from orchard.sources.tables import read_table
 
@@ -215,7 +215,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(F.col(text_col)))
+    return text_batches(docs).withColumn("score", score(F.col(text_col)))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
