@@ -155,3 +155,25 @@ def buyers_vs_clickers(clean: DataFrame, impressions: DataFrame) -> DataFrame:
     clickers = impressions.where(F.col("clk") == 1).select("user_id")
     return (buyers.subtract(clickers).withColumn("side", F.lit("buyer_only"))
             .unionByName(clickers.subtract(buyers).withColumn("side", F.lit("clicker_only"))))
+
+
+WEEK_FEATURES = ["pv", "fav", "cart", "buy", "active_days"]
+
+
+def week_samples(clean: DataFrame, day: str) -> DataFrame:
+    """Users active in the week before ``day`` (UTC), with that week's counts.
+
+    ``pv``, ``fav``, ``cart`` and ``buy`` count rows, ``active_days`` days with a row;
+    ``actual`` is the number of buy rows in the week from ``day`` on. Days are kept as bits,
+    so that one pre-aggregated shuffle does for all of them.
+    """
+    at = F.lit(day).cast("timestamp")
+    week = F.expr("INTERVAL 7 DAYS")
+    before = F.col("ts") < at
+    bit = F.call_function("shiftleft", F.lit(1), F.date_diff(F.lit(day).cast("date"), F.to_date("ts")))
+    return (clean.where((F.col("ts") >= at - week) & (F.col("ts") < at + week)).groupBy("user_id").agg(
+        *[F.count(F.when(before & (F.col("action") == a), 1)).alias(a) for a in WEEK_FEATURES[:4]],
+        F.bit_count(F.bit_or(F.when(before, bit))).cast("bigint").alias("active_days"),
+        F.count(F.when(~before & (F.col("action") == "buy"), 1)).alias("actual"))
+        .where(F.col("active_days") > 0)
+        .select("user_id", *WEEK_FEATURES, "actual"))

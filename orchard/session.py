@@ -59,6 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh path for a model or table that a job keeps beside its result.
+
+    It lies in the folder that ``spark.orchard.output.dir`` names, else in the checkpoint folder.
+    """
+    folder = spark.conf.get("spark.orchard.output.dir", None)
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}" if folder else scratch_path(spark, name)
+
+
 def materialise(df, spark: SparkSession | None = None):
     """Cut lineage by a reliable checkpoint in the shared checkpoint folder.
 

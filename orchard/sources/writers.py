@@ -22,6 +22,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | str,
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, partition_by: str, bucket_by: str, buckets: int = 64) -> None:
+    """Create ``table`` at ``path``, partitioned and bucketed, so that joins on ``bucket_by`` need no shuffle.
+
+    Rows are dealt to tasks by bucket, and each task has few files open at a time.
+    """
+    (df.repartition(buckets, bucket_by).write.mode("errorifexists").partitionBy(partition_by)
+     .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(table))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Plain Parquet write of a result table."""
     df.write.mode(mode).parquet(path)
