@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orchard.functions.stats import cross_moments, linear_score, moments_to_numpy
 from orchard.operators import preparation as P
-from orchard.session import fit_input
+from orchard.session import fit_input, output_path
 from orchard.sources.tables import read_table
+from orchard.sources.writers import keep_table
 
 V_COLS = [f"v{i}" for i in range(1, 11)]
 NUMERIC = ["amount", *V_COLS]
@@ -311,7 +312,8 @@ def fraud_detection_model(spark: SparkSession, base: str):
     """Impute and scale with train statistics, weight classes on train rows, fit a logistic
     regression, and pick the largest threshold with validation recall >= MIN_RECALL.
 
-    Returns (scored rows of all splits with ``score``, threshold).
+    Returns (scored rows of all splits with ``score``, threshold). All that scoring new payments
+    needs is written: medians, scales, the fitted pipeline and the threshold.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
@@ -320,11 +322,11 @@ def fraud_detection_model(spark: SparkSession, base: str):
 
     pay = payments(spark, base)
     train = _train(pay)
-    med = fit_input(P.fit_medians(train, NUMERIC))
+    med = keep_table(P.fit_medians(train, NUMERIC), "fraud-medians")
     filled = P.fill_missing(pay, med, NUMERIC, len(NUMERIC)).drop("n_filled")
-    stats = fit_input(P.fit_standard(_train(filled), NUMERIC))
+    stats = keep_table(P.fit_standard(_train(filled), NUMERIC), "fraud-scales")
     scaled = P.apply_standard(filled, stats, NUMERIC)
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     scaled = scaled.withColumn("label", F.col("is_fraud").cast("double")) \
@@ -338,17 +340,20 @@ def fraud_detection_model(spark: SparkSession, base: str):
     weighted = fit_input(P.balanced_weights(_train(data), "is_fraud").select("features", "label", "weight"))
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
                                maxIter=100, tol=1e-6).fit(weighted)
+    PipelineModel(stages=[prep, model]).write().save(output_path(spark, "fraud-model"))
     scored = fit_input(model.transform(data).withColumn("score", vector_to_array("probability")[1])
                        .select("txn_id", "is_fraud", "split", "score"))
     pos = scored.where((F.col("split") == "validation") & (F.col("is_fraud") == 1)).select("score")
     n_pos = pos.count()
-    if n_pos == 0:
-        return scored, 0.5
-    k = -(-int(MIN_RECALL * n_pos * 1_000_000) // 1_000_000)
-    # The k-th largest positive score: ascending position n_pos − k (0-based).
-    p = (n_pos - k) / (n_pos - 1) if n_pos > 1 else 0.0
-    thr = exact_quantiles(pos, [], "score", [p]).first()["q0"]
-    return scored, float(thr)
+    threshold = 0.5
+    if n_pos:
+        k = -(-int(MIN_RECALL * n_pos * 1_000_000) // 1_000_000)
+        # The k-th largest positive score: ascending position n_pos − k (0-based). The quantile may
+        # lie a rounding error beside it, so the nearest score is taken.
+        near = exact_quantiles(pos, [], "score", [(n_pos - k) / max(1, n_pos - 1)]).first()["q0"]
+        threshold = pos.agg(F.min_by("score", F.abs(F.col("score") - near))).first()[0]
+    keep_table(spark.createDataFrame([(threshold,)], "threshold double"), "fraud-threshold")
+    return scored, threshold
 
 
 def fraud_detection(spark: SparkSession, base: str) -> DataFrame:
@@ -399,6 +404,7 @@ def card_kmeans(spark: SparkSession, base: str) -> DataFrame:
     model, pts = card_kmeans_model(spark, base)
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
+    centres = keep_table(centres, "card-centres")
     out = model.transform(pts).select("txn_id", F.col("prediction").cast("int").alias("cluster"),
                                       vector_to_array("features").alias("x"))
     d = F.aggregate(F.zip_with("x", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)

@@ -11,6 +11,7 @@ from orchard.operators import collaborative as C
 from orchard.operators import evaluation as E
 from orchard.operators import factorisation as FM
 from orchard.sources.tables import read_table
+from orchard.sources.writers import keep_table
 
 
 def ratings_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -61,11 +62,17 @@ def item_cf_recommend(spark: SparkSession, base: str) -> DataFrame:
     return C.recommend_item_based(train, nb, 10)
 
 
+def _keep_mean(spark: SparkSession, mu: float, name: str) -> None:
+    keep_table(spark.createDataFrame([(mu,)], "mean double"), name)
+
+
 def baseline_biases(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out predictions from biases; the biases and the mean are written as tables."""
     split = holdout_split(spark, base)
     mu, bu, bi = FM.baseline_biases(split.where(F.col("split") == "train"))
+    _keep_mean(spark, mu, "bias-mean")
     return FM.predict_biases(split.where(F.col("split") == "test").select("user_id", "movie_id", "rating"),
-                             mu, bu, bi)
+                             mu, keep_table(bu, "user-biases"), keep_table(bi, "movie-biases"))
 
 
 def baseline_bias_tables(spark: SparkSession, base: str):
@@ -80,8 +87,12 @@ def lfm_model(spark: SparkSession, base: str, rank: int = 10, reg: float = 0.1,
 
 
 def lfm_factors(spark: SparkSession, base: str) -> DataFrame:
-    """p_u · q_i from ALS on train rows, clipped to [0.5, 5], for test rows with known user and movie."""
+    """p_u · q_i from ALS on train rows, clipped to [0.5, 5], for test rows with known user and movie.
+
+    The factors are written as tables.
+    """
     split, (uf, itf) = lfm_model(spark, base)
+    uf, itf = keep_table(uf, "user-factors"), keep_table(itf, "movie-factors")
     test = split.where(F.col("split") == "test").select("user_id", "movie_id", "rating")
     p = (test.join(uf.withColumnRenamed("factors", "p"), "user_id")
          .join(itf.withColumnRenamed("factors", "q"), "movie_id"))
@@ -95,7 +106,10 @@ def bias_svd_model(spark: SparkSession, base: str, **kw):
 
 
 def bias_svd(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out predictions from biases and factors, which are written as tables with the mean."""
     split, (mu, users, items, _) = bias_svd_model(spark, base)
+    _keep_mean(spark, mu, "svd-mean")
+    users, items = keep_table(users, "svd-users"), keep_table(items, "svd-movies")
     test = split.where(F.col("split") == "test").select("user_id", "movie_id", "rating")
     return FM.predict_bias_svd(test, mu, users, items)
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from orchard.session import output_path
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | str,
                       mode: str = "overwrite", replace_present_partitions: bool = True) -> None:
@@ -31,6 +33,13 @@ def write_bucketed(df: DataFrame, table: str, path: str, partition_by: str, buck
      .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(table))
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a model's table to the output folder and return it as read from there."""
+    path = output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Plain Parquet write of a result table."""
     df.write.mode(mode).parquet(path)
