@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from orchard.operators import behavior as B
 from orchard.operators.collaborative import set_jaccard
+from orchard.session import output_path
 from orchard.sources.tables import read_table
+from orchard.sources.writers import write_partitioned
 
 
 def clean_behavior(spark: SparkSession, base: str) -> DataFrame:
@@ -23,8 +25,11 @@ def distinct_impressions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def behavior_log_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised, de-duplicated behaviour rows with their UTC day (the ingest table)."""
-    return clean_behavior(spark, base)
+    """Normalised, de-duplicated behaviour rows, written as a table partitioned by UTC day."""
+    target = output_path(spark, "behavior-log")
+    clean = clean_behavior(spark, base)
+    write_partitioned(clean, target, "day")
+    return spark.read.schema(clean.schema).parquet(target)
 
 
 def behavior_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -221,15 +226,3 @@ AD_PRICE_BANDS_SQL = """
 SELECT adgroup_id, price, CAST(floor(log10(price)) AS INTEGER) AS band,
        '10^' || CAST(CAST(floor(log10(price)) AS INTEGER) AS VARCHAR) AS band_label, brand_id IS NOT NULL AS has_brand
 FROM ad_groups WHERE price > 0 AND price < 99999999"""
-
-
-def write_behavior_ingest(spark: SparkSession, base: str, target: str) -> dict:
-    """Write the ingest table partitioned by day (rerunning a day replaces only that day)
-    and return the counts of kept and rejected rows.
-    """
-    from orchard.sources.writers import write_partitioned
-
-    raw = read_table(spark, base, "behavior_log")
-    clean, rejected = B.normalise_behavior(raw)
-    write_partitioned(clean, target, "day")
-    return {"kept": spark.read.parquet(target).count(), "rejected": rejected.count()}

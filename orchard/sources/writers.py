@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from orchard.session import output_path
 
@@ -15,10 +15,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | str,
 
     With ``replace_present_partitions`` an overwrite replaces only the partitions that
     occur in ``df`` (dynamic partition overwrite), so rerunning one day rewrites only that
-    day. Rows are clustered by the partition columns first, so each task writes few files.
+    day. Rows are clustered by the partition columns first, so each task writes few files;
+    adaptive execution splits large partitions among tasks.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    writer = df.repartition(*cols).write.mode(mode).partitionBy(*cols)
+    writer = df.hint("rebalance", *map(F.col, cols)).write.mode(mode).partitionBy(*cols)
     if replace_present_partitions and mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from orchard.operators import factorisation
-from orchard.plans import ads, cards, movies
+from orchard.plans import ads, cards, movies, profiles, shopping
 
 
 @pytest.fixture
@@ -44,3 +44,16 @@ def test_cluster_centres(spark, small, output):
     assigned = cards.card_kmeans(spark, small)
     assert {r.cluster for r in assigned.select("cluster").distinct().collect()} <= {
         r.cluster for r in spark.read.parquet(output("card-centres")).collect()}
+
+
+def test_next_import_starts_from_the_recorded_mark(spark, small, output):
+    changed = profiles.profile_incremental_import(spark, small)
+    assert spark.read.parquet(output("profile-increment")).count() == changed.count() > 0
+    mark = spark.read.parquet(output("profile-mark")).selectExpr("cast(mark as string)").first()[0]
+    assert profiles.profile_incremental_import(spark, small, mark=mark).count() == 0
+
+
+def test_behaviour_log_is_kept_by_day(spark, small, output):
+    rows = shopping.behavior_log_ingest(spark, small)
+    days = {str(r.day) for r in rows.select("day").distinct().collect()}
+    assert {n.removeprefix("day=") for n in os.listdir(output("behavior-log")) if n.startswith("day=")} == days
