@@ -114,28 +114,30 @@ def _filled_features(spark, base):
 
 
 TREE_FEATURES = ["amount", "merchant_cat", *V_COLS]
+# A leaf needs so many training rows, so that no split is made for a handful of payments.
+TREE_LEAF_ROWS = 100
 
 
 def fraud_tree_fit(spark: SparkSession, base: str):
+    """Tree fitted on train rows with balanced classes, and the rows of all splits with features and label."""
     from pyspark.ml.classification import DecisionTreeClassifier
 
     data = _assemble(_filled_features(spark, base).withColumn("merchant_cat", F.col("merchant_cat").cast("double")),
                      TREE_FEATURES).withColumn("label", F.col("is_fraud").cast("double"))
-    model = DecisionTreeClassifier(maxDepth=5, labelCol="label", featuresCol="features", seed=3,
-                                   maxBins=64).fit(fit_input(_train(data).select("features", "label")))
+    train = fit_input(P.balanced_weights(_train(data), "is_fraud").select("features", "label", "weight"))
+    model = DecisionTreeClassifier(maxDepth=5, labelCol="label", featuresCol="features", weightCol="weight", seed=3,
+                                   impurity="entropy", maxBins=64, minInstancesPerNode=TREE_LEAF_ROWS, leafCol="leaf").fit(train)
     return model, data
 
 
 def fraud_decision_tree(spark: SparkSession, base: str) -> DataFrame:
     """Depth-5 tree; leaf_fraud_rate is the train fraud share of the row's leaf."""
-    from pyspark.ml.functions import vector_to_array
-
     model, data = fraud_tree_fit(spark, base)
-    scored = model.transform(data.where(F.col("split") == "test"))
-    # With a single class in the training rows the probability vector has one entry.
-    rate = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
-    return scored.select("txn_id", "is_fraud", F.when(rate >= 0.5, 1).otherwise(0).alias("predicted"),
-                         rate.alias("leaf_fraud_rate"))
+    placed = model.transform(data.where(F.col("split").isin("train", "test")))
+    # At most 32 leaves: a bounded broadcast.
+    rates = _train(placed).groupBy("leaf").agg(F.avg("label").alias("leaf_fraud_rate"))
+    return placed.where(F.col("split") == "test").join(F.broadcast(rates), "leaf").select(
+        "txn_id", "is_fraud", (F.col("leaf_fraud_rate") >= 0.5).cast("int").alias("predicted"), "leaf_fraud_rate")
 
 
 def fraud_tree_importances(spark: SparkSession, base: str) -> DataFrame:
@@ -306,6 +308,8 @@ def card_pca_projection(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ fraud detection end to end
 
 MIN_RECALL = 0.8
+# Class weights are raised to this power: full balance lets a few odd frauds outweigh the many normal payments.
+BALANCE = 0.5
 
 
 def fraud_detection_model(spark: SparkSession, base: str):
@@ -327,19 +331,23 @@ def fraud_detection_model(spark: SparkSession, base: str):
     stats = keep_table(P.fit_standard(_train(filled), NUMERIC), "fraud-scales")
     scaled = P.apply_standard(filled, stats, NUMERIC)
     from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 
     scaled = scaled.withColumn("label", F.col("is_fraud").cast("double")) \
         .withColumn("merchant_s", F.col("merchant_cat").cast("string"))
-    # Merchant category is a code, not a magnitude: one-hot with a slot for unseen codes.
+    # Merchant category is a code, not a magnitude: one-hot with a slot for unseen codes. Squares
+    # tell values far from the mean on either side from usual ones.
+    squares = [f"{c}_squared" for c in V_COLS]
     prep = Pipeline(stages=[
+        SQLTransformer(statement="SELECT *, " + ", ".join(f"{c} * {c} AS {c}_squared" for c in V_COLS) + " FROM __THIS__"),
         StringIndexer(inputCol="merchant_s", outputCol="merchant_i", handleInvalid="keep"),
         OneHotEncoder(inputCol="merchant_i", outputCol="merchant_v", handleInvalid="keep", dropLast=False),
-        VectorAssembler(inputCols=[*NUMERIC, "merchant_v"], outputCol="features")]).fit(_train(scaled))
+        VectorAssembler(inputCols=[*NUMERIC, *squares, "merchant_v"], outputCol="features")]).fit(_train(scaled))
     data = prep.transform(scaled)
-    weighted = fit_input(P.balanced_weights(_train(data), "is_fraud").select("features", "label", "weight"))
+    weighted = fit_input(P.balanced_weights(_train(data), "is_fraud")
+                         .select("features", "label", F.pow("weight", F.lit(BALANCE)).alias("weight")))
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
-                               maxIter=100, tol=1e-6).fit(weighted)
+                               standardization=False, maxIter=100, tol=1e-6).fit(weighted)
     PipelineModel(stages=[prep, model]).write().save(output_path(spark, "fraud-model"))
     scored = fit_input(model.transform(data).withColumn("score", vector_to_array("probability")[1])
                        .select("txn_id", "is_fraud", "split", "score"))
