@@ -92,6 +92,10 @@ def test_arima_recovers_ar1(spark):
     out = _arima_reducer(pdf)
     assert (out["status"] == "ok").all() and len(out) == 24
     assert int(out["d"].iloc[0]) == 0
+    if (out["p"].iloc[0], out["q"].iloc[0]) == (1, 0):
+        assert out["ar"].iloc[0] == pytest.approx([0.6], abs=0.1) and out["ma"].iloc[0] == []
+    # In the long run the forecast nears the mean that the coefficients imply.
+    assert out["constant"].iloc[0] / (1 - sum(out["ar"].iloc[0])) == pytest.approx(5, abs=0.3)
     # The one-step forecast is close to the AR(1) conditional mean.
     assert out["forecast"].iloc[0] == pytest.approx(5 + 0.6 * (y[-1] - 5), abs=0.35)
     assert (out["lower"] < out["forecast"]).all() and (out["forecast"] < out["upper"]).all()
