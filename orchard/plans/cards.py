@@ -5,6 +5,7 @@ projections. Splits are by time: train before 2025-03-14, validation until 2025-
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,33 +181,35 @@ def _svm_data(spark, base):
     return sp
 
 
-def _fit_svm(train, feature_cols, reg=0.001):
-    """Weighted LinearSVC, or None when the training rows hold a single class."""
+def _fit_svm(train, reg=0.001):
+    """Weighted LinearSVC on ``features``, or None when the training rows hold a single class."""
     from pyspark.ml.classification import LinearSVC
 
     if train.select("is_fraud").distinct().limit(2).count() < 2:
         return None
 
     data = P.balanced_weights(train, "is_fraud").withColumn("label", F.col("is_fraud").cast("double"))
-    data = fit_input(_assemble(data, feature_cols).select("features", "label", "weight"))
+    data = fit_input(data.select("features", "label", "weight"))
     return LinearSVC(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
                      maxIter=60, tol=1e-5, standardization=False).fit(data)
 
 
-def _svm_margin(model, cols, train):
-    """The model's margin, or a constant one of the only training class's sign."""
-    if model is not None:
-        return linear_score(cols, model.coefficients.toArray(), model.intercept)
+def _only_margin(train):
+    """A constant margin of the only training class's sign."""
     only = train.select("is_fraud").first()
     return F.lit(1.0 if only is not None and only[0] == 1 else -1.0)
 
 
+def _svm_result(rows, margin):
+    return rows.where(F.col("split") == "test").select("txn_id", "is_fraud", margin.alias("margin")) \
+        .withColumn("predicted", F.col("margin") > 0)
+
+
 def fraud_linear_svm(spark: SparkSession, base: str) -> DataFrame:
     sp = _svm_data(spark, base)
-    m = _fit_svm(_train(sp), NUMERIC)
-    margin = _svm_margin(m, NUMERIC, _train(sp))
-    return sp.where(F.col("split") == "test").select("txn_id", "is_fraud", margin.alias("margin"),
-                                                    (margin > 0).alias("predicted"))
+    m = _fit_svm(_assemble(_train(sp), NUMERIC))
+    return _svm_result(sp, _only_margin(_train(sp)) if m is None else
+                       linear_score(NUMERIC, m.coefficients.toArray(), m.intercept))
 
 
 # Random Fourier features: dimension, RBF width and seed.
@@ -215,24 +218,40 @@ RFF_GAMMA = 0.05
 RFF_SEED = 17
 
 
-def random_fourier(cols: list[str], dim: int, gamma: float, seed: int):
-    """Columns sqrt(2/D)·cos(W x + b), W ~ N(0, 2γ), b ~ U[0, 2π): pure JVM expressions."""
+def random_fourier(width: int, dim: int, gamma: float, seed: int):
+    """The map x -> sqrt(2/D)·cos(W x + b), W ~ N(0, 2γ), b ~ U[0, 2π), for a batch of rows."""
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2 * gamma), size=(dim, len(cols)))
+    w = rng.normal(0.0, np.sqrt(2 * gamma), size=(dim, width))
     b = rng.uniform(0, 2 * np.pi, size=dim)
-    scale = float(np.sqrt(2.0 / dim))
-    return [(F.lit(scale) * F.cos(linear_score(cols, w[k], b[k]))).alias(f"rff{k}") for k in range(dim)]
+
+    def mapped(rows: pd.Series) -> np.ndarray:
+        return np.sqrt(2.0 / dim) * np.cos(np.array(rows.tolist(), float).reshape(-1, width) @ w.T + b)
+
+    return mapped
 
 
 def fraud_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
+    """Linear machine on random Fourier features, worked out by a matrix product per batch."""
+    from pyspark.ml.functions import array_to_vector
+
+    fourier = random_fourier(len(NUMERIC), RFF_DIM, RFF_GAMMA, RFF_SEED)
+
+    @F.pandas_udf("array<double>")
+    def features(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(fourier(rows)), dtype=object)
+
     sp = _svm_data(spark, base)
-    feats = random_fourier(NUMERIC, RFF_DIM, RFF_GAMMA, RFF_SEED)
-    mapped = sp.select("txn_id", "is_fraud", "split", *feats)
-    names = [f"rff{k}" for k in range(RFF_DIM)]
-    m = _fit_svm(_train(mapped), names)
-    margin = _svm_margin(m, names, _train(mapped))
-    return mapped.where(F.col("split") == "test").select("txn_id", "is_fraud", margin.alias("margin"),
-                                                        (margin > 0).alias("predicted"))
+    x = F.array(*NUMERIC)
+    m = _fit_svm(_train(sp).select("is_fraud", array_to_vector(features(x)).alias("features")))
+    if m is None:
+        return _svm_result(sp, _only_margin(_train(sp)))
+    weights, intercept = m.coefficients.toArray(), m.intercept
+
+    @F.pandas_udf("double")
+    def margin(rows: pd.Series) -> pd.Series:
+        return pd.Series(fourier(rows) @ weights + intercept)
+
+    return _svm_result(sp, margin(x))
 
 
 def fraud_discriminant_fit(spark: SparkSession, base: str):
