@@ -14,8 +14,10 @@ from orchard.sources.tables import read_table
 
 #: A line on more than this share of a site's pages is boilerplate ...
 MOST_SHARE = 0.05
-#: ... if at least so many pages have it; a small site gives no evidence.
-LEAST_PAGES = 10
+#: ... if at least so many pages have it, or every page of a site with fewer.
+LEAST_PAGES = 5
+#: Two pages that share a line may as well be versions of one article.
+LEAST_SITE = 3
 #: Parts that each site's pages are dealt into.
 PARTS = 64
 
@@ -29,7 +31,7 @@ lines AS (
   WHERE line <> '' GROUP BY source, line),
 boilerplate AS (
   SELECT source, line FROM lines JOIN totals USING (source)
-  WHERE lines.pages >= 10 AND lines.pages > 0.05 * totals.pages),
+  WHERE lines.pages >= 3 AND lines.pages >= least(5, totals.pages) AND lines.pages > 0.05 * totals.pages),
 numbered AS (
   SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
          generate_subscripts(string_split(text, chr(10)), 1) AS at FROM documents),
@@ -53,6 +55,9 @@ def site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
                      most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per site with boilerplate: ``site`` and ``dropped``, the keys of such lines.
 
+    On a site with fewer than ``least_pages`` pages, but three at least, these are the lines
+    that all of its pages have.
+
     A site's list is short: its lines are each on over ``most_share`` of its pages, so there
     are fewer than the lines of an average page divided by that share.
     """
@@ -61,8 +66,10 @@ def site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     lines = (pages.select("site", "page", F.explode("lines").alias("line")).where(F.trim("line") != "")
              .select("site", "page", _key(F.col("line")).alias("line")).distinct()
-             .groupBy("site", "line").agg(F.count("*").alias("held_by")).where(F.col("held_by") >= least_pages))
-    return (lines.join(totals, "site").where(F.col("held_by") > most_share * F.col("pages"))
+             .groupBy("site", "line").agg(F.count("*").alias("held_by"))
+             .where(F.col("held_by") >= min(least_pages, LEAST_SITE)))
+    enough = F.col("held_by") >= F.least(F.lit(least_pages), F.col("pages"))
+    return (lines.join(totals, "site").where(enough & (F.col("held_by") > most_share * F.col("pages")))
             .groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
 

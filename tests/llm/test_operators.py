@@ -175,6 +175,15 @@ def test_site_lines_keep_copies_and_odd_rows(spark, rows):
     assert sorted(map(str, kept.select(rows.columns).collect())) == sorted(map(str, rows.collect()))
 
 
+def test_small_sites_lose_their_menu(spark):
+    sizes = {"two": 2, "three": 3, "six": 6, "large": 60}
+    pages = [(100 * k + i, f"Menu\nstory {i}" + "\nshared" * (i < 4), site, "")
+             for k, (site, n) in enumerate(sizes.items()) for i in range(n)]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(pages, DOCS)).collect()}
+    assert [got[k] for k in (0, 100, 200, 205, 300)] == [
+        "Menu\nstory 0\nshared", "story 0", "story 0\nshared", "story 5", "story 0\nshared"]
+
+
 def test_vector_search(spark):
     values = np.random.default_rng(3).normal(0, 1, (3000, 8)).astype(float)
     values[100:120] = values[100]  # ties
