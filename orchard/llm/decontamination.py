@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orchard.llm.common import count_frames, text_batches
+from orchard.session import scratch_path
 from orchard.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -98,14 +99,20 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark in blocks of bounded text, each fetched on its own."""
+def item_blocks(items: DataFrame, item_col: str, text_col: str) -> list[DataFrame]:
+    """The benchmark in blocks of bounded text, each to be fetched on its own."""
     texts = items.where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_CHARS) + 1
-    for block in range(blocks):
-        yield [tuple(row) for row in texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
+    return [texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own per row, ``__row``, written so that every later read finds the same."""
+    path = scratch_path(docs.sparkSession, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def searcher(windows: Broadcast) -> Callable:
@@ -119,16 +126,19 @@ def searcher(windows: Broadcast) -> Callable:
 
 def find_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` (words inside a window found) and ``items``.
+    """Per row of ``docs``: ``n_words``, ``n_hit`` (words inside a window found) and ``items``.
 
     ``items`` are the ids, as text in order, of the items with a window in the document; rows
     of one item count together, rows without id or text not at all. Items shorter than a
-    window are one window; null and empty texts have no words. Document ids are taken to be
-    unique. The corpus is read twice per block of the benchmark: to count and to search.
+    window are one window; null and empty texts have no words. Document ids may repeat or be
+    null. The corpus is read twice per block of the benchmark: to count and to search.
     """
     context = text_batches(docs).sparkSession.sparkContext
-    found = []
-    for block in item_blocks(items, item_col, item_text_col):
+    blocks, keys, found = item_blocks(items, item_col, item_text_col), [id_col], []
+    if len(blocks) > 1:  # ids can't tell which results of the blocks belong to one row
+        docs, keys = numbered(docs.select(id_col, text_col)), ["__row", id_col]
+    for texts in blocks:
+        block = [tuple(row) for row in texts.collect()]
         windows = context.broadcast(Windows(block, window_words))
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,12 +152,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         ordered = Windows(block, window_words)
         ordered.order({tuple(bytes(s).split(b" ")): n for s, n in counted})
         search = searcher(context.broadcast(ordered))
-        found.append(docs.select(F.col(id_col), search(F.col(text_col)).alias("found")).select(id_col, "found.*"))
+        found.append(docs.select(*keys, search(F.col(text_col)).alias("found")).select(*keys, "found.*"))
     result = found[0]
     if len(found) > 1:
         for part in found[1:]:
             result = result.unionByName(part)
-        result = result.groupBy(id_col).agg(  # a row per block
+        result = result.groupBy(*keys).agg(  # a row per block
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 

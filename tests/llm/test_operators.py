@@ -155,6 +155,16 @@ def test_benchmark_overlap(spark, small, rows):
     assert got == [(1, 0, []), (2, 0, []), (3, 0, []), (4, 0, []), *[(i, 2, ["8", "9"]) for i in (5, 6, 6)], (7, 1, ["5"])]
 
 
+def test_benchmark_blocks_keep_every_row(spark, monkeypatch):
+    texts = [(None, "red green blue"), (None, "one two"), (None, None), (6, "one two, red green blue"), (6, "one two"), (6, "one two")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red green blue"), (2, "one two"), (3, "green blue")], "item_id long, text string")
+    whole = sorted(map(str, decontamination.find_passages(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 6)
+    assert len(list(decontamination.item_blocks(items, "item_id", "text"))) > 3
+    assert sorted(map(str, decontamination.find_passages(docs, items).collect())) == whole and len(whole) == len(texts)
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_site_lines_match_sql(spark, scale, request):
     folder = request.getfixturevalue(scale)
