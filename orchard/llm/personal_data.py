@@ -33,6 +33,8 @@ ROUNDS = 3
 #: A trusted pattern has so many different instances and at least this score.
 LEAST_INSTANCES = 5
 LEAST_SCORE = 0.8
+#: From this score on an identifier of unknown form teaches patterns its kind; that takes two good patterns.
+TEACHING_SCORE = 0.6
 #: Characters with a digit or an @ sign that an identifier of unknown form has at least.
 LEAST_MARKS = 4
 
@@ -120,18 +122,23 @@ def trusted_patterns(mentioned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     ``mentioned`` has ``pattern, instance, kind`` per mention. A seed scores one. Each round
     gives a pattern the mean score of its different instances, and an instance of unknown
-    form the chance that one of its patterns is right, at half their word.
+    form the chance that one of its patterns is right, at half their word. With a score of
+    ``TEACHING_SCORE`` it takes the kind of its best pattern, so that the next round can find
+    patterns that no known form has.
     """
     edges = materialise(mentioned.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")))
-    scores = edges.groupBy("instance").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
+    scores = edges.groupBy("instance").agg(F.max("kind").alias("kind"), F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
     for step in range(rounds):
-        patterns = (edges.join(scores, "instance").groupBy("pattern")
+        patterns = (edges.drop("kind").join(scores, "instance").groupBy("pattern")
                     .agg(F.avg("score").alias("trust"), F.count("*").alias("instances"), F.mode("kind", True).alias("kind")))
         patterns = materialise(patterns.where((F.col("instances") >= LEAST_INSTANCES) & F.col("kind").isNotNull()))
         if step + 1 < rounds:
             doubt = F.exp(F.sum(F.log1p(-0.5 * F.coalesce("trust", F.lit(0.0)))))
-            scores = (edges.join(patterns.select("pattern", "trust"), "pattern", "left").groupBy("instance")
-                      .agg(F.when(F.max("kind").isNotNull(), 1.0).otherwise(1 - doubt).alias("score")))
+            best = F.max(F.struct("trust", "pattern_kind"))["pattern_kind"]
+            scores = (edges.join(patterns.select("pattern", "trust", F.col("kind").alias("pattern_kind")), "pattern", "left")
+                      .groupBy("instance").agg(F.max("kind").alias("kind"), best.alias("best"),
+                                               F.when(F.max("kind").isNotNull(), 1.0).otherwise(1 - doubt).alias("score"))
+                      .select("instance", "score", F.coalesce("kind", F.when(F.col("score") >= TEACHING_SCORE, F.col("best"))).alias("kind")))
     return patterns.where(F.col("trust") >= LEAST_SCORE).select("pattern", "kind")
 
 

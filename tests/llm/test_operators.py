@@ -279,6 +279,17 @@ def test_personal_data(spark, rows):
     assert len(personal_data.find_personal_data(rows).collect()) == len(ODD)
 
 
+def test_discovered_identifiers_teach_patterns(spark):
+    numbers = [f"+1 202 555 01{i:02}" for i in range(40)]  # made up, as are the codes
+    codes = [f"55501{i:02}-x" for i in range(8)]
+    texts = [f"call Ann {n} or phone Bob {n} or ring Cid {n}" for n in numbers + codes]
+    texts += [f"then reach Dee {c} now" for c in [*codes, "7770001-y"]] + [f"the version was 99900{i}-z" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.learned]
+           for r in personal_data.find_personal_data(docs).collect()}
+    assert got[56] == [("phone", "7770001-y")] and not any(got[i] for i in range(57, 66))
+
+
 def test_empty_tables(spark, rows):
     none = rows.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
