@@ -24,6 +24,9 @@ from orchard.sources.tables import read_table
 #: Pages to learn from.
 TRAIN_PAGES = 1_000
 
+#: A word in an article element counts as so many elsewhere: a mark is a hint, as teasers have it too.
+ARTICLE_BONUS = 2
+
 #: Comments, declarations, elements whose content is no markup, and single tags.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -200,11 +203,9 @@ def learn_weights(pages: DataFrame, page_col: str = "html", id_col: str = "page_
 def main_text(page: str | None, weights: Weights) -> str:
     """The blocks of content in the best run, joined by line ends."""
     blocks = blocks_of(page or "")
-    marked = any(b.inside and b.kind == "content" for b in blocks)
     best, total, start, run = 0.0, 0.0, 0, (0, 0)
     texts = [b.text for b in blocks]
     for i, (b, text) in enumerate(zip(blocks, texts)):
-        kind = "outside" if marked and not b.inside and b.kind == "content" else b.kind
         tags = sum(map(weights.tag, b.tags))
         if total + tags <= 0:
             total, start = 0.0, i  # a better run starts after these tags
@@ -212,11 +213,11 @@ def main_text(page: str | None, weights: Weights) -> str:
             total += tags
         # what stands within articles interrupts the run but does not end it
         if b.kind not in PASSING and not (b.inside and b.kind != "content"):
-            total += weights.word(kind) * len(text.split())
+            total += weights.word(b.kind) * (ARTICLE_BONUS if b.inside else 1) * len(text.split())
         if total > best:
             best, run = total, (start, i + 1)
     return "\n".join(t for b, t in zip(blocks[slice(*run)], texts[slice(*run)])
-                     if t and b.kind == "content" and (b.inside or not marked))
+                     if t and b.kind == "content")
 
 
 def extract_text(pages: DataFrame, weights: Weights, page_col: str = "html") -> DataFrame:

@@ -233,6 +233,16 @@ def test_page_text_without_article_element():
         assert html_text.main_text(odd_page, weights) == text
 
 
+def test_page_text_beside_article_cards():
+    body, weights = "\n".join(f"Paragraph {i} of a long story." for i in range(9)), html_text.Weights()
+    page = "<div>" + "".join(f"<p>{p}</p>" for p in body.split("\n")) + "</div><nav>" + "menu " * 20 + "</nav>{}"
+    assert html_text.main_text(page.format("<article>Read this next</article>"), weights) == body
+    story = "word " * 40 + "end"
+    assert html_text.main_text(page.format(f"<article>{story}</article>"), weights).endswith(story)
+    short = "<div>one two three four</div><nav>" + "menu " * 9 + "</nav><article>five six seven</article>"
+    assert html_text.main_text(short, weights) == "five six seven"
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.9), (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, small, job, label, least):
     got = {r.doc_id: r for r in job(spark, small).collect()}
