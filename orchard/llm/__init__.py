@@ -14,4 +14,7 @@ tasks, on one Arrow batch at a time.
 - ``vector_search``    exact top-k inner products
 - ``token_files``      compressed files of token ids
 - ``personal_data``    e-mail addresses, numbers and their like
+- ``spelling``         spelling variants among words
+- ``phrases``          phrases whose words belong together
+- ``shards``           shards of equal bytes, tokens and rows
 """
