@@ -25,6 +25,7 @@ SHARDS = 16
 LOADS = ("size", "n_tokens", "n_rows")
 #: How far a shard may be filled beyond its share of each load.
 SLACK = (0.0005, 0.02, 0.02)
+ORDER_WEIGHTS = (1, 0.5, 0.5)
 #: Groups with more than one part in so many of a shard are placed before all others.
 SHARD_STEPS = 1_250
 #: Groups of a packing that runs beside others, about.
@@ -57,9 +58,12 @@ def place(items: np.ndarray, room: np.ndarray, total: np.ndarray, first: int = 0
 
 
 def descending(groups: pd.DataFrame, total: np.ndarray) -> pd.DataFrame:
-    """Groups by the sum of their loads, as shares of ``total``, the largest first."""
-    load = (groups[list(LOADS)].to_numpy(float) / total).sum(axis=1)
-    return groups.assign(load=load).sort_values(["load", "group", "piece"], ascending=[False, True, True])
+    """Groups by their greatest load, as a share of ``total``, the largest first.
+
+    Tokens and rows count half, so that what comes last is small in bytes, which matter most.
+    """
+    greatest = (groups[list(LOADS)].to_numpy(float) / total * ORDER_WEIGHTS).max(axis=1)
+    return groups.assign(greatest=greatest).sort_values(["greatest", "group", "piece"], ascending=[False, True, True])
 
 
 def pack_groups(groups: DataFrame, shards: int) -> DataFrame:
