@@ -152,10 +152,11 @@ def near_words(words: DataFrame, most_bytes: int = FILTER_BYTES) -> DataFrame:
     probed = (words.repartition(tasks, "word")
               .mapInPandas(probe, "word string, n long, near string, shorter boolean"))
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = probed.join(known, "near")
-    back = pairs.where("shorter").select(F.col("near").alias("word"), F.col("near_n").alias("n"),
-                                         F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.select("word", "n", "near", "near_n").unionByName(back)
+    there = F.struct("word", "n", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
+                    F.col("n").alias("near_n"))
+    both = F.when(F.col("shorter"), F.array(there, back)).otherwise(F.array(there))
+    return probed.join(known, "near").select(F.inline(both))
 
 
 def follow(forms: DataFrame) -> DataFrame:
