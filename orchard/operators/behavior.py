@@ -26,7 +26,7 @@ def normalise_behavior(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean: distinct rows with a known action, plus ``day`` (UTC date of ts).
     rejected: raw rows whose normalised action is unknown (kept for counting/quarantine).
     """
-    norm = raw.withColumn("action", F.lower(F.trim(F.col("action"))))
+    norm = raw.withColumn("action", F.lower(F.regexp_replace("action", r"^\s+|\s+$", "")))
     known = F.col("action").isin(ACTIONS)
     clean = (norm.where(known)
              .select("user_id", "ts", "action", "cate_id", "brand_id")

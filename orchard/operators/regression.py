@@ -33,12 +33,20 @@ class LinearModel:
         return spark.createDataFrame(rows, "term string, weight double, mean double, deviation double")
 
 
-def fit_ridge(rows: DataFrame, features: list[str], target: str, penalty: float) -> LinearModel:
-    """Least mean squared error plus ``penalty`` times the squared weights of standardised features.
+@dataclass
+class Moments:
+    """Means of features and target, and covariances of the standardised features."""
 
-    One pass gathers means and covariances; the equations left have a row per feature. The
-    intercept isn't penalised.
-    """
+    means: list[float]
+    deviations: list[float]
+    scale: np.ndarray
+    inner: np.ndarray
+    pull: np.ndarray
+    target: float
+
+
+def standard_moments(rows: DataFrame, features: list[str], target: str) -> Moments:
+    """All that a linear fit needs to know, in one pass; there is a matrix row per feature."""
     pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
     stats = rows.agg(
         F.avg(target), *(F.avg(c) for c in features), *(F.stddev_samp(c) for c in features),
@@ -46,13 +54,22 @@ def fit_ridge(rows: DataFrame, features: list[str], target: str, penalty: float)
     if stats[0] is None:
         raise ValueError("no rows to learn from")
     k = len(features)
-    means, deviations = list(stats[1:k + 1]), [d or 0.0 for d in stats[k + 1:2 * k + 1]]
+    deviations = [d or 0.0 for d in stats[k + 1:2 * k + 1]]
     scale = np.array([1 / d if d else 0.0 for d in deviations])
     inner = np.zeros((k, k))
     for (i, j), value in zip(pairs, stats[3 * k + 1:]):
         inner[i, j] = inner[j, i] = value * scale[i] * scale[j]
-    weights = np.linalg.solve(inner + penalty * np.eye(k), np.array(stats[2 * k + 1:3 * k + 1]) * scale)
-    return LinearModel(features, means, deviations, weights.tolist(), float(stats[0]))
+    return Moments(list(stats[1:k + 1]), deviations, scale, inner, np.array(stats[2 * k + 1:3 * k + 1]) * scale, float(stats[0]))
+
+
+def fit_ridge(rows: DataFrame, features: list[str], target: str, penalty: float) -> LinearModel:
+    """Least mean squared error plus ``penalty`` times the squared weights of standardised features.
+
+    The intercept isn't penalised.
+    """
+    stats = standard_moments(rows, features, target)
+    weights = np.linalg.solve(stats.inner + penalty * np.eye(len(features)), stats.pull)
+    return LinearModel(features, stats.means, stats.deviations, weights.tolist(), stats.target)
 
 
 def fit_segments(rows: DataFrame, features: list[str], target: str, depth: int, least_rows: int) -> list[tuple[str, float]]:
@@ -78,3 +95,24 @@ def fit_segments(rows: DataFrame, features: list[str], target: str, depth: int,
             while path and " > " in path[-1]:
                 path.pop()
     return sorted(leaves, key=lambda leaf: -leaf[1])
+
+
+def fit_elastic_net(rows: DataFrame, features: list[str], target: str, l1: float, l2: float) -> LinearModel:
+    """Least half mean squared error plus ``l1`` times the absolute and ``l2`` times the squared weights.
+
+    Weights belong to standardised features and are exactly zero where a feature adds too
+    little. Coordinate descent runs on the means and covariances of one pass over ``rows``;
+    the intercept isn't penalised.
+    """
+    stats = standard_moments(rows, features, target)
+    curvature = np.diag(stats.inner) + 2 * l2
+    weights = np.zeros(len(features))
+    while True:
+        largest = 0.0
+        for j in np.flatnonzero(stats.scale):
+            pull = stats.pull[j] - stats.inner[j] @ weights + stats.inner[j, j] * weights[j]
+            new = np.sign(pull) * max(0.0, abs(pull) - l1) / curvature[j]
+            largest = max(largest, abs(new - weights[j]))
+            weights[j] = new
+        if largest < 1e-13:
+            return LinearModel(features, stats.means, stats.deviations, weights.tolist(), stats.target)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.stats import cross_moments, linear_score, moments_to_numpy
 from orchard.operators import preparation as P
+from orchard.operators.discriminant import fit_discriminants
+from orchard.operators.sampling import smallest_hashes
 from orchard.session import fit_input, output_path
 from orchard.sources.tables import read_table
 from orchard.sources.writers import keep_table
@@ -288,6 +290,41 @@ def fraud_discriminant_projection(spark: SparkSession, base: str) -> DataFrame:
     return sp.select("txn_id", "is_fraud", proj.alias("projection"))
 
 
+DISCRIMINANTS, FEWEST_CLASSES = 3, 4
+
+
+def merchant_discriminants(spark: SparkSession, base: str) -> DataFrame:
+    """The mixes of payment features that best tell merchant categories apart.
+
+    The categories' mean positions on these directions are written as a table.
+    """
+    points = fit_input(_complete(_train(scaled_payments(spark, base)), V_COLS).select("merchant_cat", *V_COLS))
+    found = fit_discriminants(points, V_COLS, "merchant_cat")
+    rows = []
+    if found and points.select("merchant_cat").distinct().count() >= FEWEST_CLASSES:
+        separation, directions = found
+        rows = [(i + 1, float(separation[i]), float(separation[i] / separation.sum()), directions[:, i].tolist())
+                for i in range(DISCRIMINANTS)]
+        keep_table(points.groupBy("merchant_cat").agg(
+            F.count("*").alias("payments"),
+            *(F.avg(linear_score(V_COLS, weights)).alias(f"position_{i}") for i, _, _, weights in rows)), "merchant-positions")
+    return spark.createDataFrame(rows, "direction int, separation double, share double, weights array<double>")
+
+
+# Normal payments drawn for each fraud, and copies made of each fraud.
+NORMALS_PER_FRAUD, FRAUD_COPIES = 20, 5
+
+
+def fraud_balanced_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Training payments with few normal ones, drawn by a hash of the id, and each fraud several times."""
+    train = _train(payments(spark, base)).select("txn_id", "is_fraud")
+    rows = fit_input(train.join(card_missing_fill(spark, base).drop("n_filled"), "txn_id"))
+    frauds, normals = rows.where("is_fraud = 1"), rows.where("is_fraud = 0")
+    drawn = smallest_hashes(normals, F.col("txn_id"), NORMALS_PER_FRAUD * frauds.count())
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("is_fraud") == 1, FRAUD_COPIES).otherwise(1))).alias("copy_no")
+    return drawn.unionByName(frauds).select("txn_id", copies, "is_fraud", *NUMERIC)
+
+
 def card_pca_fit(spark: SparkSession, base: str, k: int = 3):
     """Eigen-decomposition of the sample covariance of scaled complete train rows."""
     train = _complete(_train(scaled_payments(spark, base)), NUMERIC)

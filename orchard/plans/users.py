@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from orchard.operators import behavior as B
-from orchard.operators.regression import fit_ridge, fit_segments
+from orchard.operators.regression import fit_elastic_net, fit_ridge, fit_segments
 from orchard.plans.applog import app_events
 from orchard.session import materialise, output_path
 from orchard.sources.tables import read_table
@@ -109,3 +109,35 @@ def user_value_segments(spark: SparkSession, base: str) -> DataFrame:
                        for i, (rule, mean) in enumerate(leaves, 1)))
     return (B.week_samples(clean, FORECAST_DAY).withColumn("own", own)
             .select("user_id", *B.WEEK_FEATURES, "own.segment", "own.predicted", "actual"))
+
+
+DRIVER_DAYS = range(1, 8)
+DRIVER_ACTIONS = ["pv", "fav", "cart", "buy"]
+# Penalties of absolute and of squared weights.
+DRIVER_L1, DRIVER_L2 = 0.05, 0.025
+
+
+def daily_samples(clean: DataFrame, day: str) -> DataFrame:
+    """Users active in the week before ``day``: the log of each action's count ``k`` days before, and next week's buys."""
+    at, week = F.lit(day).cast("timestamp"), F.expr("INTERVAL 7 DAYS")
+    before = F.col("ts") < at
+    days_ago = F.ceil((F.unix_micros(at) - F.unix_micros("ts")) / 86_400_000_000)
+    counts = [F.log1p(F.count(F.when((F.col("action") == a) & (F.col("days_ago") == k), 1))).alias(f"{a}_{k}")
+              for a in DRIVER_ACTIONS for k in DRIVER_DAYS]
+    return (clean.where((F.col("ts") >= at - week) & (F.col("ts") < at + week)).withColumn("days_ago", days_ago)
+            .groupBy("user_id").agg(*counts, F.count(F.when(~before & (F.col("action") == "buy"), 1)).alias("actual"),
+                                    F.max(before).alias("active"))
+            .where("active").drop("active"))
+
+
+def purchase_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Which actions on which of the past seven days tell something about next week's purchases.
+
+    An elastic net drops the rest: their coefficients are exactly zero.
+    """
+    samples = materialise(daily_samples(_behavior(spark, base), FORECAST_DAY))
+    rows = []
+    if not samples.isEmpty():
+        model = fit_elastic_net(samples, samples.columns[1:-1], "actual", DRIVER_L1, DRIVER_L2)
+        rows = [("intercept", model.intercept), *zip(model.features, model.weights)]
+    return spark.createDataFrame(rows, "feature string, coefficient double").withColumn("kept", F.col("coefficient") != 0)
