@@ -31,7 +31,7 @@ def apply_matrix(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Every row vector times ``matrix``."""
     @F.pandas_udf("array<double>")
     def multiply(rows: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(rows.to_numpy()) @ matrix)) if len(rows) else rows
+        return pd.Series(list(np.stack(rows.to_numpy()) @ matrix), dtype=object) if len(rows) else rows
 
     return vectors.withColumn("vector", multiply("vector"))
 
@@ -103,7 +103,7 @@ def _linked(queries: DataFrame, others: DataFrame, key: str, k: int, tables: int
     def buckets(rows: pd.Series) -> pd.Series:
         sides = (np.stack(rows.to_numpy()) @ normals > 0).reshape(len(rows), tables, planes) if len(rows) else np.zeros((0, tables, planes))
         codes = sides @ (1 << np.arange(planes, dtype=np.int64)) + (np.arange(tables, dtype=np.int64) << planes)
-        return pd.Series(list(codes.astype(np.int64)))
+        return pd.Series(list(codes.astype(np.int64)), dtype=object)
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = {"vector": [], "key": [], "cosine": []}
@@ -117,7 +117,7 @@ def _linked(queries: DataFrame, others: DataFrame, key: str, k: int, tables: int
                     out["vector"] += [vector] * len(row)
                     out["key"] += keys[row].tolist()
                     out["cosine"] += scores[row].tolist()
-        return pd.DataFrame(out)
+        return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in out.items()})
 
     left, right = (df.withColumn("bucket", F.explode(buckets("vector"))).groupBy("bucket") for df in (queries, others))
     pairs = left.cogroup(right).applyInPandas(compare, "vector array<double>, key long, cosine double")
