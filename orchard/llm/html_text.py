@@ -27,12 +27,13 @@ TRAIN_PAGES = 1_000
 #: A word in an article element counts as so many elsewhere: a mark is a hint, as teasers have it too.
 ARTICLE_BONUS = 2
 
-#: Comments, declarations, elements whose content is no markup, and single tags.
+#: Comments, declarations, elements whose content is no markup, and single tags. A quote opens a value only after an
+#: equals sign. No part of the pattern looks past the next tag for an end that isn't there, so time grows with length.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|iframe|svg|title|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<(script|style|template|noscript|textarea|iframe|svg|title|select|object)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
+    r"|<[!?/][^<>]*+>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Tags that end a block of text.
@@ -41,7 +42,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     tbody td tfoot th thead tr ul""".split())
 #: Tags that are opened and closed in pairs, so that what stands inside them is known.
 PAIRED = frozenset("""article aside blockquote body button details dialog div dl fieldset figure footer form header
-    html main menu nav ol section span table ul label""".split())
+    html main menu nav ol section table ul label""".split())
 #: Elements that are never part of an article.
 ASIDE = {"nav": "menu", "menu": "menu", "footer": "footer", "aside": "sidebar", "form": "form", "button": "form",
          "fieldset": "form", "dialog": "notice", "header": "header", "label": "form"}
@@ -57,28 +58,66 @@ NAMES = {
     "comments": "comment comments disqus reply replies respond discussion reactions",
     "share": "share sharing social",
 }
+#: Tags that are never wrapped around an article. Other elements may be: a form that holds the whole page, a layout
+#: named after its sidebar. These are what their tag or name says only up to this share of the page's words.
+CERTAIN = frozenset(["nav", "menu", "footer", "aside", "button", "dialog", "label"])
+MOST_WORDS = 0.5
+#: A discussion may be longer than the article.
+MOST_COMMENTS = 0.9
 #: Kinds that also stand in the midst of an article.
 PASSING = frozenset(["advert", "notice", "form", "share"])
 NAMED = {name: kind for kind, names in NAMES.items() for name in names.split()}
 
 
+@dataclass
+class Claim:
+    """An element that by its tag or name is no content, and the nearest such element around it."""
+
+    kind: str
+    certain: bool
+    around: Claim | None
+    words: int = 0
+
+
 @dataclass
 class Block:
     """A run of text between block tags: where it stands and what came before it."""
 
-    kind: str
     inside: bool
+    claim: Claim | None = None
+    kind: str = "content"
     parts: list[str] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
+    text: str = ""
+
 
-    @property
-    def text(self) -> str:
-        return " ".join(html.unescape("".join(self.parts)).split())
+def settle_kinds(blocks: list[Block], claims: list[Claim]) -> None:
+    """Each block's text, and its kind: that of the outermost element around it whose claim holds.
+
+    ``claims`` come in the order in which their elements were opened.
+    """
+    total = 0
+    for block in blocks:
+        block.text = " ".join(html.unescape("".join(block.parts)).split())
+        words = len(block.text.split())
+        total += words
+        if block.claim:
+            block.claim.words += words
+    for claim in reversed(claims):
+        if claim.around:
+            claim.around.words += claim.words
+    kinds: dict[int, str] = {}
+    for claim in claims:
+        kind = kinds.get(id(claim.around), "content")
+        most = total * (MOST_COMMENTS if claim.kind == "comments" else MOST_WORDS)
+        kinds[id(claim)] = claim.kind if kind == "content" and (claim.certain or claim.words <= most) else kind
+    for block in blocks:
+        block.kind = kinds.get(id(block.claim), "content")
 
 
 def kind_of(tag: str, attributes: str, inside: bool) -> str | None:
     """The kind of a non-content element, or None."""
-    if tag in ("html", "body", "main", "span"):
+    if tag in ("html", "body", "main"):
         return None
     if tag == "header" and inside:
         return None  # an article's own heading
@@ -98,17 +137,24 @@ def kind_of(tag: str, attributes: str, inside: bool) -> str | None:
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order; ``inside`` tells whether an article element holds them."""
     out: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []
-    kind, inside, at, tags = "content", False, 0, []
-    block = Block(kind, inside)
+    claims: list[Claim] = []
+    open_tags: list[tuple[str, Claim | None, bool]] = []
+    opened: Counter = Counter()
+    claim, inside, at, tags = None, False, 0, []
+    block = Block(inside)
+
+    def claimed(tag: str, attributes: str) -> Claim | None:
+        found = None if claim and claim.certain else kind_of(tag, attributes, inside)
+        if found:
+            claims.append(Claim(found, tag in CERTAIN, claim))
+        return claims[-1] if found else claim
 
     def close() -> None:
-        nonlocal block, tags
+        nonlocal tags
         if block.parts and not "".join(block.parts).isspace():
             block.tags = tags
             out.append(block)
             tags = []
-        block = Block(kind, inside)
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -120,33 +166,26 @@ def blocks_of(page: str) -> list[Block]:
         tags.append(tag)
         if tag == "br":
             block.parts.append(" ")
-        if tag in BLOCKS or tag in PAIRED and tag != "span":
-            if tag in PAIRED:
-                before = kind, inside
-                if token[2]:
-                    if any(t == tag for t, _, _ in open_tags):
-                        while True:
-                            name, kind, inside = open_tags.pop()
-                            if name == tag:
-                                break
-                elif not token[4].endswith("/"):
-                    open_tags.append((tag, kind, inside))
-                    found = kind_of(tag, token[4], inside)
-                    if kind == "content" and found:
-                        kind = found
-                    elif kind == "content" and tag in ("article", "main"):
-                        inside = True
-                after, (kind, inside) = (kind, inside), before
-                close()
-                kind, inside = after
-                block = Block(kind, inside)
-            else:
-                found = kind_of(tag, token[4], inside) if not token[2] and token[4] else None
-                close()
-                if found and kind == "content":
-                    block = Block(found, inside)
+        if tag in PAIRED:
+            close()
+            if token[2]:
+                while opened[tag]:
+                    name, claim, inside = open_tags.pop()
+                    opened[name] -= 1
+                    if name == tag:
+                        break
+            elif not token[4].endswith("/"):
+                open_tags.append((tag, claim, inside))
+                opened[tag] += 1
+                claim = claimed(tag, token[4])
+                inside = inside or tag in ("article", "main") and not (claim and claim.certain)
+            block = Block(inside, claim)
+        elif tag in BLOCKS:
+            close()
+            block = Block(inside, claimed(tag, token[4]) if token[4] and not token[2] else claim)
     block.parts.append(page[at:])
     close()
+    settle_kinds(out, claims)
     return out
 
 
