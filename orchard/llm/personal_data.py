@@ -19,8 +19,10 @@ from orchard.session import materialise
 from orchard.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: What may stand before the @ of an e-mail address, and what follows it.
+MAILBOX = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word with a digit or an @ sign; what surrounds it is no part of it.
@@ -49,11 +51,24 @@ def byte(digits: str) -> bool:
     return len(digits) < 4 and int(digits) < 256
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of e-mail addresses, found outwards from each @."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        free = at + 1
+        if domain:
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
+
+
 def known_forms(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of everything that has a known form, by kind and start."""
     found = []
     if "@" in text:
-        found += [("email", *m.span()) for m in EMAIL.finditer(text)]
+        found += [("email", *span) for span in addresses(text)]
     if not MARKED.search(text):
         return found
     if "." in text:
@@ -74,12 +89,13 @@ def mentions(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[str
     """
     places = [(start, end, kind) for kind, start, end in found]
     covered = sorted(places)
-    at = 0
+    at = passed = reach = 0  # findings that start before the current place, and how far they reach
     while m := MARKED.search(text, at):
-        while covered and covered[0][1] <= m.start():
-            covered.pop(0)
-        if covered and covered[0][0] <= m.start():
-            at = covered[0][1]
+        while passed < len(covered) and covered[passed][0] <= m.start():
+            reach = max(reach, covered[passed][1])
+            passed += 1
+        if m.start() < reach:
+            at = reach
             continue
         start, end = m.start(), m.end()
         while start > at and not text[start - 1].isspace():
@@ -90,15 +106,25 @@ def mentions(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[str
         word = text[start:end]
         own = word.strip(TRIM)
         start += len(word) - len(word.lstrip(TRIM)) if own else 0
-        overlaps = any(a < start + len(own) and start < b for a, b, _ in places)
+        overlaps = start < reach or passed < len(covered) and covered[passed][0] < start + len(own)
         if not overlaps and sum(c.isdigit() or c == "@" for c in own) >= LEAST_MARKS:
             places.append((start, start + len(own), None))
     for start, end, kind in sorted(places, key=lambda p: p[:2]):
-        before = text[max(0, start - 80):start].lower().split()[-PATTERN_WORDS:]
+        before = words_before(text, start)
         if len(before) == PATTERN_WORDS:
             yield kind, start, end, " ".join(before), text[start:end]
 
 
+def words_before(text: str, start: int) -> list[str]:
+    """The last ``PATTERN_WORDS`` words before a place, whole and in lower case."""
+    size = 80
+    while True:
+        words = text[max(0, start - size):start].split()
+        if len(words) > PATTERN_WORDS or size >= start:
+            return [w.lower() for w in words[-PATTERN_WORDS:]]
+        size *= 2
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row the ``found`` spans and the ``mentions`` that feed the pattern graph."""
     spans = "array<struct<kind:string,start:int,end:int>>"

@@ -104,7 +104,15 @@ class Lexicon:
                 harmless.append((start, end))
             else:
                 found[start] = max(weight, found.get(start, 0.0))
-        return {s: w for s, w in found.items() if not any(a <= s < b for a, b in harmless)}
+        spared, reach, at = {}, 0, 0
+        harmless.sort()
+        for start in sorted(found):
+            while at < len(harmless) and harmless[at][0] <= start:
+                reach = max(reach, harmless[at][1])
+                at += 1
+            if start >= reach:
+                spared[start] = found[start]
+        return spared
 
     def density(self, text: str | None) -> float:
         folded = fold(text)
