@@ -155,8 +155,9 @@ class PieceCodec:
         long = [w for w in words if len(w) > LONG_WORD]
         own = (self.merge_all(short) if short else []) + [self.encode_word(w) for w in long]
         for word, ids, checked in zip(short + long, own, self.library.encode(short + long, num_threads=1)):
-            library = str(checked)[1:-1].replace(" ", "")
-            self.words[word] = ids if ids == library else library
+            if ids != str(checked)[1:-1].replace(" ", ""):
+                raise ValueError(f"the library encodes {word!r} as {checked}, not as {ids}")
+            self.words[word] = ids
         if "" in words:  # a space that ends a text
             self.words[""] = self.encode_word("")
 

@@ -33,6 +33,8 @@ from orchard.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 LANES = 1024
+#: Stands for a null id in the files.
+NO_ID = -1 << 63
 #: Steps between checkpoints; ids per block; text characters per file (about).
 CHECKPOINT_STEPS = 256
 BLOCK_IDS = 1 << 20
@@ -228,7 +230,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     """Write the token ids of all documents, each with ``end_id`` after it, in order of id.
 
     Null and empty texts have the end id alone. Rows that repeat an id stay apart, in no
-    fixed order. An empty table gives an empty folder of files.
+    fixed order; those without an id come first. An empty table gives an empty folder of files.
     """
     size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     files = max(int(size // FILE_CHARS) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -248,7 +250,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         if doc_ids:
             yield block_frame(doc_ids, coded)
 
-    (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    (docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).alias("text"))
      .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
      .mapInPandas(code, BLOCK_SCHEMA).write.option("compression", "none").parquet(path))
 
@@ -281,7 +283,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens": lengths, "ids": [raw[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())]})
 
     return (blocks.drop("symbols", "frequencies").join(starts.drop("n_ids", "first_doc"), ["file", "block"])
-            .join(tables, "file").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary"))
+            .join(tables, "file").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def corpus_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

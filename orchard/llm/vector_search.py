@@ -128,23 +128,25 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP, id_col: s
     """``query_id, rank, vec_id, score``: the ``top`` best candidates of every query.
 
     Candidates are all rows but those with the query's own id. Scores are exact for
-    whole-number components whose products stay below 2^53. Unusable vectors take no part,
-    and only vectors of equal length are compared. Fewer candidates give fewer rows; an
-    empty table gives none. Queries go to the tasks in blocks of ``QUERY_ROWS``, each of
+    whole-number components whose products stay below 2^53. Unusable vectors and rows without
+    an id take no part; rows that repeat an id are queries and candidates of their own.
+    Only vectors of equal length are compared. Fewer candidates give fewer rows; an empty table
+    gives none. Queries go to the tasks in blocks of ``QUERY_ROWS``, each of
     which is searched in one pass over the candidates.
     """
     spark = vectors.sparkSession
-    rows = vectors.where(usable(F.col(vector_col))).select(
+    rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), whole_numbers(F.col(vector_col)).alias("vector"), is_query.alias("asks"))
     asks = rows.where("asks").select("vec_id", "vector")
     blocks = asks.count() // QUERY_ROWS + 1
-    schema = "query_id long, vec_id long, score long"
+    schema = "query long, query_id long, vec_id long, score long"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         some = asks.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
+        some["query"] = np.arange(len(some)) * blocks + block
         if len(some):
             found = found.unionByName(rows.select("vec_id", "vector").mapInPandas(searcher(spark, some, top), schema))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -154,19 +156,20 @@ def searcher(spark: SparkSession, queries: pd.DataFrame, top: int):
     groups = {}
     for size, own in queries.groupby(queries["vector"].map(len)):
         matrix = np.array(own["vector"].tolist(), float).reshape(len(own), size)
-        groups[size] = (matrix, own["vec_id"].to_numpy(np.int64), cover_tree(matrix))
+        groups[size] = (matrix, own["vec_id"].to_numpy(np.int64), own["query"].to_numpy(np.int64), cover_tree(matrix))
     shared = spark.sparkContext.broadcast(groups)
 
     def best(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for size, own in rows.groupby(rows["vector"].map(len)):
             if size not in shared.value:
                 continue
-            matrix, query_ids, tree = shared.value[size]
+            matrix, query_ids, numbers, tree = shared.value[size]
             vectors = np.array(own["vector"].tolist(), float).reshape(len(own), size)
             result = search(matrix, query_ids, tree, vectors, own["vec_id"].to_numpy(np.int64), top)
             found = np.isfinite(result.scores)
-            yield pd.DataFrame({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": result.ids[found],
-                                "score": result.scores[found].astype(np.int64)})
+            times = found.sum(axis=1)
+            yield pd.DataFrame({"query": np.repeat(numbers, times), "query_id": np.repeat(query_ids, times),
+                                "vec_id": result.ids[found], "score": result.scores[found].astype(np.int64)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
