@@ -60,7 +60,7 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
     return x
 
 
-def fit_softmax(rows: DataFrame, features: int, classes: int, penalty: float, tolerance: float = 1e-7) -> np.ndarray:
+def fit_softmax(rows: DataFrame, features: int, classes: int, penalty: float, tolerance: float = 2e-6) -> np.ndarray:
     """Weights (see :func:`scores`) of least mean log loss plus ``penalty`` times their squares.
 
     ``rows`` has ``places`` and ``values`` of each row's features and its class ``label``, and is
