@@ -1,12 +1,12 @@
 """Groups of near-equal documents by SimHash fingerprints and vantage-point trees.
 
 A document's fingerprint has 64 bits, each the majority over the hashes of its shingles.
-Distinct fingerprints are dealt out by a vantage-point tree: a node splits fingerprints by
-their Hamming distance from one of them. By the triangle inequality, a partner within
-``most_bits`` of a fingerprint lies on the same side or within ``most_bits`` of the
-boundary, so outer fingerprints near the boundary are also sent to the inner side. Each
-shard then searches a tree of its own the same way, and the pairs found are exactly the
-pairs within the distance.
+Two fingerprints that differ in three bits share one of their four quarters, so distinct
+fingerprints are dealt out once by each quarter: four copies, however many there are. Within
+a shard they are split by their Hamming distance from a vantage point, again and again. By
+the triangle inequality, a partner within ``most_bits`` of a fingerprint lies on the same
+side or within ``most_bits`` of the boundary, so outer fingerprints near the boundary are
+also looked up on the inner side. The pairs found are exactly the pairs within the distance.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from orchard.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
-#: Fingerprints of a shard, and those sampled for the tree that deals them out.
+#: Fingerprints that a shard should have; shards of eight times as many are dealt out again.
 SHARD_ROWS = 20_000
-SAMPLE_ROWS = 50_000
 #: At most so many fingerprints are compared one by one; larger sets are split.
 LEAF_ROWS = 384
 SEED = 42
@@ -62,38 +61,6 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, i
     return text_batches(docs).select(F.col(id_col), of(F.col(text_col)).alias("print"))
 
 
-class VantageTree:
-    """Splits fingerprints by their distance from vantage points, down to numbered shards."""
-
-    def __init__(self, sample: np.ndarray, depth: int, most_bits: int):
-        self.most_bits, self.shards = most_bits, 0
-        self.top = self.grow(sample, depth)
-
-    def grow(self, sample: np.ndarray, depth: int):
-        split = split_at(sample) if depth else None
-        if split is None:
-            self.shards += 1
-            return self.shards - 1
-        point, radius, distance = split
-        return (point, radius, self.grow(sample[distance <= radius], depth - 1),
-                self.grow(sample[distance > radius], depth - 1))
-
-    def deal(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Shard, its fingerprints, and which of them are guests from beyond a boundary."""
-        todo = [(self.top, prints, np.zeros(len(prints), bool))]
-        while todo:
-            node, own, guest = todo.pop()
-            if not len(own):
-                continue
-            if isinstance(node, int):
-                yield node, own, guest
-                continue
-            point, radius, near, far = node
-            inner, outer, inner_guest, outer_guest = sides(
-                np.bitwise_count(own ^ point).astype(np.int16), radius, guest, self.most_bits)
-            todo += [(near, own[inner], inner_guest), (far, own[outer], outer_guest)]
-
-
 def split_at(prints: np.ndarray) -> tuple[np.uint64, int, np.ndarray] | None:
     """A vantage point with the radius that halves ``prints``; None if none splits them."""
     if len(prints) < 2:
@@ -117,9 +84,9 @@ def sides(distance: np.ndarray, radius: int, guest: np.ndarray, most_bits: int):
     return inner, outer, (guest | (distance > radius))[inner], guest[outer]
 
 
-def near_pairs(prints: np.ndarray, guest: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs within ``most_bits`` of which one at least is no guest."""
-    todo = [(np.arange(len(prints)), guest)]
+def near_pairs(prints: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs within ``most_bits``, by a vantage-point tree."""
+    todo = [(np.arange(len(prints)), np.zeros(len(prints), bool))]
     while todo:
         at, away = todo.pop()
         home = at[~away]
@@ -157,32 +124,53 @@ def shard_links(shard: pd.DataFrame, most_bits: int = MOST_BITS) -> pd.DataFrame
     """Links that join what is near within a shard: one per fingerprint, not one per pair."""
     prints = shard["print"].to_numpy(np.int64).view(np.uint64)
     root = np.arange(len(prints))
-    for a, b in near_pairs(prints, shard["guest"].to_numpy(bool), most_bits):
+    for a, b in near_pairs(prints, most_bits):
         root = join_roots(root, a, b)
     linked = np.flatnonzero(root != np.arange(len(root)))
     signed = prints.view(np.int64)
     return pd.DataFrame({"src": signed[linked], "dst": signed[root[linked]]})
 
 
-def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+def deal_shards(prints: DataFrame, most_bits: int = MOST_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Rows ``(shard, part, print)`` such that any two prints within ``most_bits`` share a shard and part.
+
+    A fingerprint goes to one shard for each of ``most_bits + 1`` pieces of its bits, as one
+    piece at least is equal in both. Where a piece has a value that very many share, the
+    shard is dealt into parts by pieces of the other bits.
+    """
+    pieces = most_bits + 1
+    first = min(16, 64 // pieces)
+    second = min(16, (64 - first) // pieces)
+    rows = prints.count()
+    shards = max(1, min(1 << first, -(-rows // shard_rows)))
+
+    def turned(piece: int):
+        """The fingerprint with the given piece moved to its top bits."""
+        by = first * (piece + 1) % 64
+        return F.shiftrightunsigned("print", by).bitwiseOR(F.shiftleft("print", (64 - by) % 64))
+
+    top = [F.struct((F.shiftrightunsigned(turned(k), 64 - first) * shards / (1 << first) + k * shards).cast("int").alias("shard"),
+                    turned(k).alias("turned")) for k in range(pieces)]
+    dealt = prints.select("print", F.explode(F.array(*top)).alias("to")).select("print", "to.*")
+    # at most one row per shard, and there are 2^16 shards per piece at most
+    large = (dealt.groupBy("shard").agg(F.count("*").alias("rows")).where(F.col("rows") > 8 * shard_rows)
+             .select("shard", F.least(F.ceil(F.col("rows") / shard_rows), F.lit(1 << second)).alias("parts")))
+    parts = F.array(*[(F.shiftrightunsigned("turned", k * second).bitwiseAND(F.lit((1 << second) - 1)) * F.col("parts")
+                       / (1 << second) + k * F.col("parts")).cast("int") for k in range(pieces)])
+    return (dealt.join(F.broadcast(large), "shard", "left")
+            .select("shard", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(parts)).alias("part"), "print"))
+
+
+def near_links(prints: DataFrame, most_bits: int = MOST_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links ``(src, dst)`` whose components are those of all pairs within ``most_bits``.
 
     ``prints`` holds distinct fingerprints in a column ``print`` and is read more than once.
     """
-    depth = max(0, int(np.ceil(np.log2(max(1, prints.count()) / SHARD_ROWS))))
-    sample = prints.orderBy(F.xxhash64("print")).limit(SAMPLE_ROWS).toPandas()["print"] if depth else []
-    tree = VantageTree(np.array(sample, np.int64).view(np.uint64), depth, most_bits)
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, own, guest in tree.deal(batch["print"].to_numpy(np.int64).view(np.uint64)):
-                yield pd.DataFrame({"shard": shard, "print": own.view(np.int64), "guest": guest})
-
     def links(shard: pd.DataFrame) -> pd.DataFrame:
         return shard_links(shard, most_bits)
 
-    return (prints.select("print").mapInPandas(deal, "shard int, print bigint, guest boolean")
-            .groupBy("shard").applyInPandas(links, "src bigint, dst bigint"))
+    return (deal_shards(prints, most_bits, shard_rows).groupBy("shard", "part")
+            .applyInPandas(links, "src bigint, dst bigint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS,

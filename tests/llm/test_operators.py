@@ -115,18 +115,30 @@ def test_fingerprints_and_groups(spark, rows):
     assert sorted(odd_rows) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 5), (6, 5), (7, 7)]
 
 
-def test_vantage_shards_find_all_pairs():
+def test_shards_hold_all_near_pairs(spark):
     random_bits = np.random.default_rng(0)
-    base = random_bits.integers(0, 2**63, 1500, dtype=np.uint64)
-    flips = [base[:500] ^ (np.uint64(1) << random_bits.integers(0, 64, 500, dtype=np.uint64)) for _ in range(3)]
+    base = random_bits.integers(0, 2**64, 1500, dtype=np.uint64)
+    base[:700] = base[:700] & np.uint64(2**48 - 1) | np.uint64(5 << 48)  # a quarter that many share
+    flips = [base[:500]]
+    for _ in range(3):
+        flips.append(flips[-1] ^ (np.uint64(1) << random_bits.integers(0, 64, 500, dtype=np.uint64)))
     prints = np.unique(np.concatenate([base, *flips]))
     expected = {frozenset((prints[a], prints[b]))
                 for a, b in zip(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 3)) if a != b}
-    tree, found = fingerprints.VantageTree(prints[::2], 4, 3), set()
-    for _, own, guest in tree.deal(prints):
-        for a, b in fingerprints.near_pairs(own, guest, 3):
+    table = spark.createDataFrame(pd.DataFrame({"print": prints.view(np.int64)}))
+    dealt = fingerprints.deal_shards(table, 3, 50).toPandas()
+    assert dealt.groupby("shard").part.nunique().max() > 8
+    assert (dealt[dealt.part == 0].groupby("print").size() <= 4).all() and len(expected) > 2000
+    found = set()
+    for _, shard in dealt.groupby(["shard", "part"]):
+        own = shard["print"].to_numpy().view(np.uint64)
+        for a, b in fingerprints.near_pairs(own, 3):
             found |= {frozenset(p) for p in zip(own[a], own[b])}
-    assert tree.shards > 8 and found == expected
+    assert found == expected
+    found = set()
+    for a, b in fingerprints.near_pairs(prints, 3):
+        found |= {frozenset(p) for p in zip(prints[a], prints[b])}
+    assert found == expected
 
 
 def test_benchmark_overlap(spark, small, rows):
@@ -191,7 +203,18 @@ def test_small_sites_lose_their_menu(spark):
              for k, (site, n) in enumerate(sizes.items()) for i in range(n)]
     got = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(pages, DOCS)).collect()}
     assert [got[k] for k in (0, 100, 200, 205, 300)] == [
-        "Menu\nstory 0\nshared", "story 0", "story 0\nshared", "story 5", "story 0\nshared"]
+        "Menu\nstory 0\nshared", "story 0", "story 0", "story 5", "story 0\nshared"]
+
+
+def test_long_site_lists_are_joined_by_site(spark, rows):
+    pages = [(i, f"Menu {i % 2}\nstory {i}", f"site {i % 2}", "") for i in range(60)] + [(99, None, None, "")]
+    docs = spark.createDataFrame(pages, DOCS)
+    lists = site_lines.site_boilerplate(docs)
+    sent = site_lines.with_site_lists(docs, lists, "source")
+    joined = site_lines.with_site_lists(docs, lists, "source", 1, 7)
+    assert joined.columns == sent.columns
+    assert sorted(map(str, joined.collect())) == sorted(map(str, sent.collect()))
+    assert sent.where("size(__dropped) = 1").count() == 60
 
 
 def test_vector_search(spark):
