@@ -61,6 +61,17 @@ def test_dbscan_follows_a_long_chain(spark):
     assert got.pop(900) is None and set(got.values()) == {1}  # the chain's ends are border points
 
 
+def test_dbscan_takes_crowded_spots(spark):
+    spots = np.random.default_rng(4).normal(0, 1e-3, (20_000, 2))  # made-up points: pairs would number 200 million
+    spots[10_000:, 0] += 1.02
+    spots[-1] = 0.51, 0.0
+    rows = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(spots)], "id long, x double, y double")
+    apart = clustering.dbscan(rows, 1.0, 50).groupBy("cluster", "is_core").count().collect()
+    assert sorted(map(tuple, apart)) == [(0, True, 20_000)]  # the point between them links both
+    apart = clustering.dbscan(rows.where("id < 19999"), 1.0, 50).groupBy("cluster", "is_core").count().collect()
+    assert sorted(map(tuple, apart)) == [(0, True, 10_000), (10_000, True, 9_999)]
+
+
 def test_components_of_random_links(spark):
     links = np.random.default_rng(0).integers(0, 400, (260, 2))
     root = np.arange(400)

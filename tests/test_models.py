@@ -59,6 +59,10 @@ def test_bias_svd_objective_and_quality(spark, small):
     split = movies.holdout_split(spark, small)
     mu, users, items, objs = FM.biased_factors(split.where("split = 'train'"), sweeps=5)
     assert all(b <= a * (1 + 1e-9) for a, b in zip(objs, objs[1:]))
+    train = FM.predict_bias_svd(split.where("split = 'train'"), mu, users, items)
+    errors = train.agg(F.sum((F.col("rating") - F.col("prediction")) ** 2)).first()[0]
+    weights = [np.append(r.factors, r.bias) for r in users.union(items).collect()]
+    assert objs[-1] == pytest.approx(errors + 5.0 * np.sum(np.square(weights)))
     test = split.where("split = 'test'").select("user_id", "movie_id", "rating")
     svd = FM.predict_bias_svd(test, mu, users, items)
     base = movies.baseline_biases(spark, small).withColumnRenamed("prediction", "pb")
