@@ -1,10 +1,11 @@
-"""Table writers: day-partitioned appends, partition replacement and snapshot swaps."""
+"""Table writers: day-partitioned appends, partition replacement and keyed upserts."""
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from orchard.session import output_path
 
@@ -46,33 +47,64 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_snapshot(df: DataFrame, root: str, version: str) -> str:
-    """Write a new snapshot version under ``root``; versions sort by name.
+def upsert(batch: DataFrame, keys: list[str], root: str, batch_id: int) -> None:
+    """Replace the rows of the ``keys`` present in ``batch`` in the table under ``root``.
 
-    A version counts once Spark has marked its folder complete, so readers see either the
-    old or the new snapshot, and a crash at any point leaves the old one in force. Each
-    attempt has a folder of its own; nothing is replaced.
+    Each batch writes a folder with its own rows. It takes in the folders before it that
+    span no more batches than it does by then, so a table of n batches has about log n
+    folders and a row is written about log n times, not once per batch. A folder counts once
+    Spark has marked it complete; a crash leaves the earlier ones in force, and a batch that
+    comes again after its folder is complete changes nothing. Folders that were taken in stay
+    until their owner deletes them, as readers may still use them.
     """
-    target = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def snapshot_versions(spark, root: str) -> list[str]:
-    """Paths of the complete snapshot versions under ``root``, oldest first."""
+    spark = batch.sparkSession
+    current = upserted_folders(spark, root)
+    if current and current[0][1] >= batch_id:
+        return
+    first, taken = batch_id, []
+    for start, end, path in current:
+        if end - start > batch_id - first:
+            break
+        first, taken = start, [*taken, spark.read.parquet(path)]
+    name = f"v={first:012d}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    newest_rows([batch, *taken], keys).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
+
+
+def read_upserted(spark, root: str, keys: list[str], among: DataFrame | None = None) -> DataFrame:
+    """The table that ``upsert`` keeps under ``root``; with ``among``, only rows that match its columns."""
+    tables = [spark.read.parquet(path) for _, _, path in upserted_folders(spark, root)]
+    if among is not None:
+        tables = [table.join(among, among.columns, "left_semi") for table in tables]
+    return newest_rows(tables, keys)
+
+
+def newest_rows(tables: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Rows of all ``tables``, newest first, without those whose keys a newer table has."""
+    if len(tables) == 1:
+        return tables[0]
+    rows = reduce(DataFrame.unionByName, (table.withColumn("_age", F.lit(age)) for age, table in enumerate(tables)))
+    return (rows.withColumn("_newest", F.min("_age").over(Window.partitionBy(*keys)))
+            .where("_age = _newest").drop("_age", "_newest"))
+
+
+def upserted_folders(spark, root: str) -> list[tuple[int, int, str]]:
+    """First batch, last batch and path of the folders that make up the table, newest first."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     folder = hadoop.Path(root)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(folder)]
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)
-            if n.startswith("v=") and fs.exists(hadoop.Path(f"{root.rstrip('/')}/{n}/_SUCCESS"))]
-
-
-def current_snapshot(spark, root: str) -> str | None:
-    """Path of the newest complete snapshot under ``root``, or None if there is none."""
-    return (snapshot_versions(spark, root) or [None])[-1]
+    found = []
+    for name in (status.getPath().getName() for status in fs.listStatus(folder)):
+        path = f"{root.rstrip('/')}/{name}"
+        if name.startswith("v=") and fs.exists(hadoop.Path(f"{path}/_SUCCESS")):
+            start, end, _ = name.removeprefix("v=").split("-")
+            found.append((int(start), int(end), path))
+    current = []
+    for start, end, path in sorted(found, key=lambda f: (-f[1], f[0])):
+        if not current or end < current[-1][0]:
+            current.append((start, end, path))
+    return current
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, max_connections: int = 8,

@@ -35,7 +35,7 @@ def test_hourly_counts_with_several_files_per_day(spark, small, tmp_dir):
         query = S._start_upsert(S.hourly_user_counts(S.event_stream(spark, path)), ["hour", "event", "user_id"],
                                 os.path.join(tmp_dir, "counts"), os.path.join(tmp_dir, "progress"))
         query.awaitTermination()
-    counted = spark.read.parquet(writers.current_snapshot(spark, os.path.join(tmp_dir, "counts")))
+    counted = writers.read_upserted(spark, os.path.join(tmp_dir, "counts"), ["hour", "event", "user_id"])
     on_time = events.where("received_at <= ts + INTERVAL 6 HOURS")
     assert counted.agg(F.sum("events")).first()[0] == on_time.count()
     hours = S.hourly_counts(events)
@@ -43,16 +43,19 @@ def test_hourly_counts_with_several_files_per_day(spark, small, tmp_dir):
     assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_snapshot_survives_a_crash_between_batches(spark, tmp_dir):
-    root = os.path.join(tmp_dir, "snapshot")
-    batch = lambda rows: spark.createDataFrame(rows, "k int, v int")
-    S.upsert_snapshot(batch([(1, 1), (2, 1)]), ["k"], root, 0)
-    os.makedirs(os.path.join(root, "v=000000000001-broken"))  # a version that a crash left without its mark
-    assert writers.current_snapshot(spark, root).rsplit("v=", 1)[1].startswith("000000000000-")
-    for _ in range(2):  # the second is a replay
-        S.upsert_snapshot(batch([(2, 2)]), ["k"], root, 1)
-    assert sorted(map(tuple, spark.read.parquet(writers.current_snapshot(spark, root)).collect())) == [(1, 1), (2, 2)]
-    assert len(writers.snapshot_versions(spark, root)) == 2
+def test_upserts_survive_crashes_and_replays(spark, tmp_dir):
+    root, expected = os.path.join(tmp_dir, "table"), {}
+    for number in range(7):
+        os.makedirs(os.path.join(root, f"v=000000000000-{number:012d}-broken"))  # what a crash left without its mark
+        rows = [(key, number, copy) for key in (number % 3, 10 + number) for copy in range(2)]
+        for _ in range(2):  # the second is a replay
+            writers.upsert(spark.createDataFrame(rows, "k int, v int, copy int"), ["k"], root, number)
+        expected |= {key: number for key, _, _ in rows}
+    found = writers.read_upserted(spark, root, ["k"])
+    assert sorted(map(tuple, found.collect())) == sorted((k, v, copy) for k, v in expected.items() for copy in range(2))
+    assert [(start, end) for start, end, _ in writers.upserted_folders(spark, root)] == [(6, 6), (4, 5), (0, 3)]
+    some = writers.read_upserted(spark, root, ["k"], among=spark.createDataFrame([(1,), (12,)], "k int"))
+    assert {(r.k, r.v) for r in some.collect()} == {(1, 4), (12, 2)}
 
 
 def test_dbscan_follows_a_long_chain(spark):
