@@ -12,11 +12,21 @@ def _compact(s):
     return re.sub(r"\s+", "", unicodedata.normalize("NFKC", s).lower())
 
 
-def test_near_duplicates_bounds(spark, small):
+@pytest.mark.parametrize("copies", [0, 3])
+def test_near_duplicates_bounds(spark, small, tmp_dir, copies):
     from orchard.plans import news
 
-    got = {(r.doc_a, r.doc_b): r.est_jaccard for r in news.news_near_duplicates(spark, small).collect()}
-    arts = spark.read.parquet(f"{small}/news_articles.parquet").select("doc_id", "body").collect()
+    folder = small
+    if copies:  # made-up reprints of some articles under ids before and after theirs
+        arts = spark.read.parquet(f"{small}/news_articles.parquet")
+        reprints = (arts.where("doc_id % 7 = 0").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+                    .withColumn("doc_id", F.expr("(n - 2) * 1000000 - doc_id - 1")).drop("n"))
+        arts.unionByName(reprints).write.parquet(f"{tmp_dir}/news_articles.parquet")
+        folder = tmp_dir
+    found = news.news_near_duplicates(spark, folder).collect()
+    got = {(r.doc_a, r.doc_b): r.est_jaccard for r in found}
+    assert len(got) == len(found)
+    arts = spark.read.parquet(f"{folder}/news_articles.parquet").select("doc_id", "body").collect()
     sh = {}
     for r in arts:
         b = _compact(r.body)
