@@ -36,15 +36,3 @@ def pair_rows(df: DataFrame, key: str, item: str, values: list[str] | None = Non
     right = dealt.select(F.col(key), F.col(item).alias("b"), *[F.col(v).alias(f"{v}_b") for v in values],
                          others.alias("_row"), F.col("_own").alias("_column"))
     return left.join(right, [key, "_row", "_column"]).where(F.col("a") < F.col("b")).drop("_row", "_column")
-
-
-def mirror(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Both directions of each unordered pair (the symmetric edge table).
-
-    One pass over ``pairs``: each row is exploded into (src, dst) and (dst, src), so the
-    pair aggregation upstream runs once instead of once per direction.
-    """
-    cols = [c for c in pairs.columns if c not in (src, dst)]
-    both = F.explode(F.array(F.struct(F.col(src).alias("_s"), F.col(dst).alias("_d")),
-                             F.struct(F.col(dst).alias("_s"), F.col(src).alias("_d")))).alias("_e")
-    return pairs.select(both, *cols).select(F.col("_e._s").alias(src), F.col("_e._d").alias(dst), *cols)
