@@ -1,17 +1,19 @@
 """Content-based recommendation: TF-IDF tag profiles, user profiles, matching and cold start.
 
-Profiles are sparse (id, tag, weight) tables, so every match is an equi-join on tag. Common
-tags make that join skewed; adaptive execution splits oversized join partitions
-(``spark.sql.adaptive.skewJoin.enabled``) and the (user, movie) scores are summed by a
-partial aggregate right after the join, before any shuffle.
+Profiles are sparse (id, tag, weight) tables. Common tags match nearly every user with every
+movie, so profiles are compared in cells (:mod:`orchard.operators.cells`), which pass on each
+user's best movies only.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators.cells import score_pairs
 from orchard.operators.ranking import top_k
+from orchard.session import materialise
 
 
 def tfidf_profiles(terms: DataFrame, doc: str, term: str, k: int) -> DataFrame:
@@ -40,29 +42,24 @@ def user_profiles(ratings: DataFrame, item_profiles: DataFrame, k: int = 20, use
     return top.join(mx, user).select(user, tag, (F.col("raw") / F.col("_max")).alias("weight"))
 
 
+def _profiles(rows: DataFrame, of: str, tag: str) -> DataFrame:
+    """Profiles as ``id, key, value``; tags are compared by 64-bit hashes."""
+    return materialise(rows.select(F.col(of).alias("id"), F.xxhash64(tag).alias("key"), F.col("weight").alias("value")))
+
+
 def recommend_by_profiles(users: DataFrame, items: DataFrame, seen: DataFrame, n: int = 10,
                           user: str = "user_id", item: str = "movie_id", tag: str = "tag") -> DataFrame:
     """Top n unseen items per user by the dot product of user and item tag profiles (score > 0)."""
-    u = users.select(user, tag, F.col("weight").alias("uw"))
-    i = items.select(item, tag, F.col("weight").alias("iw"))
-    scores = (u.join(i, tag).groupBy(user, item).agg(F.sum(F.col("uw") * F.col("iw")).alias("score"))
-              .where(F.col("score") > 0)
-              .join(seen.select(user, item), [user, item], "left_anti"))
+    scores = score_pairs(_profiles(users, user, tag), _profiles(items, item, tag), [(1, 1)], lambda sums, _, __: sums[0].copy(),
+                         n, 9, barred=seen.select(F.col(user).alias("a"), F.col(item).alias("b")))
+    scores = scores.select(F.col("a").alias(user), F.col("b").alias(item), "score")
     return top_k(scores, user, [F.round("score", 9).desc(), F.col(item).asc()], n).select(user, "rank", item, "score")
 
 
 def profile_cosine_neighbours(sources: DataFrame, targets: DataFrame, k: int = 10, item: str = "movie_id",
                               tag: str = "tag") -> DataFrame:
     """For each source profile, the k target profiles with the largest cosine > 0 (ties: smaller id)."""
-    def norms(p):
-        return p.groupBy(item).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-
-    s = sources.select(F.col(item).alias("src"), tag, F.col("weight").alias("ws"))
-    t = targets.select(F.col(item).alias("dst"), tag, F.col("weight").alias("wt"))
-    ns = norms(sources).select(F.col(item).alias("src"), F.col("norm").alias("ns"))
-    nt = norms(targets).select(F.col(item).alias("dst"), F.col("norm").alias("nt"))
-    dots = s.join(t, tag).groupBy("src", "dst").agg(F.sum(F.col("ws") * F.col("wt")).alias("dot"))
-    sims = (dots.join(ns, "src").join(nt, "dst")
-            .select("src", "dst", (F.col("dot") / (F.col("ns") * F.col("nt"))).alias("sim"))
-            .where(F.col("sim") > 0))
+    sims = score_pairs(_profiles(sources, item, tag), _profiles(targets, item, tag), [(1, 1)],
+                       lambda sums, a, b: sums[0] / (np.sqrt(a) * np.sqrt(b)), k, 12)
+    sims = sims.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("score").alias("sim"))
     return top_k(sims, "src", [F.round("sim", 12).desc(), F.col("dst").asc()], k).select("src", "rank", "dst", "sim")
