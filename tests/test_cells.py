@@ -55,3 +55,11 @@ def test_pairs_are_not_shuffled(spark):
     assert users <= sims.count() <= 5 * users
     plan = sims._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_rows_are_not_copied_for_each_cell(spark, monkeypatch):
+    """Cells read the written parts in place, so more parts don't shuffle more rows."""
+    monkeypatch.setattr(cells, "PART_ROWS", 30)
+    _, left = _table(spark, 1, 0)
+    scores = cells.score_pairs(left, left, [(1, 1)], lambda sums, a, b: sums[0].copy())
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
