@@ -157,11 +157,11 @@ def predict_item_based(split: DataFrame, neighbours: DataFrame, user: str = "use
 def recommend_item_based(train: DataFrame, neighbours: DataFrame, n: int = 10, user: str = "user_id",
                          item: str = "movie_id") -> DataFrame:
     """Top n unseen items per user by summed similarity from the items the user rated."""
-    seen = train.select(user, item)
-    nb = neighbours.select(F.col("src").alias(item), F.col("dst"), "sim")
-    scores = (seen.join(nb, item).groupBy(user, "dst").agg(F.sum("sim").alias("score"))
-              .withColumnRenamed("dst", item)
-              .join(seen, [user, item], "left_anti"))
+    seen = materialise(train.select(F.col(user).alias("id"), F.col(item).alias("key"), F.lit(1.0).alias("value")).dropna())
+    near = neighbours.select(F.col("dst").alias("id"), F.col("src").alias("key"), F.col("sim").alias("value"))
+    scores = score_pairs(seen, materialise(near), [(1, 1)], lambda sums, _, __: sums[0].copy(), n, 9,
+                         barred=seen.select(F.col("id").alias("a"), F.col("key").alias("b")))
+    scores = scores.select(F.col("a").alias(user), F.col("b").alias(item), "score")
     # Summed scores are rounded for ranking only, so summation order cannot break ties.
     return (top_k(scores, user, [F.round("score", 9).desc(), F.col(item).asc()], n)
             .select(user, "rank", item, "score"))

@@ -63,3 +63,14 @@ def test_rows_are_not_copied_for_each_cell(spark, monkeypatch):
     _, left = _table(spark, 1, 0)
     scores = cells.score_pairs(left, left, [(1, 1)], lambda sums, a, b: sums[0].copy())
     assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_sum_similarities_in_cells(spark):
+    """Users' candidate movies are never listed in a join: only the best of each user are passed on."""
+    from orchard.operators import collaborative as C
+
+    train = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 13)], "user_id bigint, movie_id bigint")
+    near = spark.createDataFrame([(10, 11, 0.5), (10, 12, 0.25), (11, 12, 0.5), (11, 13, 0.75)], "src bigint, dst bigint, sim double")
+    recs = C.recommend_item_based(train, near, 2)
+    assert "Join" not in recs._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, recs.collect())) == [(1, 1, 12, 0.75), (1, 2, 13, 0.75), (2, 1, 11, 0.5), (2, 2, 12, 0.25)]
