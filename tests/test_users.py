@@ -163,3 +163,15 @@ def test_recall_backtest(spark, small):
     assert set(rows) == {"model", "popular"} and rows["model"].pairs == rows["popular"].pairs > 0
     assert all(r.recall == r.hits / r.pairs for r in rows.values())
     assert rows["model"].recall > rows["popular"].recall
+
+
+def test_active_streaks_without_python(spark):
+    """Made-up days: the first of two equally long runs counts; repeats and row order don't matter."""
+    from orchard.operators.behavior import active_streaks
+
+    days = {1: [9, 3, 4, 8, 3], 2: [5], 3: [1, 2, 4, 5, 6, 30]}
+    rows = [(user, dt.date(2025, 3, day)) for user, active in days.items() for day in active]
+    found = active_streaks(spark.createDataFrame(rows, "user_id bigint, day date"))
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 2, dt.date(2025, 3, 3)), (2, 1, 1, dt.date(2025, 3, 5)),
+                                                   (3, 6, 3, dt.date(2025, 3, 4))]
