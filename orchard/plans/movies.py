@@ -32,6 +32,11 @@ def _train(spark, base):
     return holdout_split(spark, base).where(F.col("split") == "train")
 
 
+def written_split(spark: SparkSession, base: str) -> DataFrame:
+    """The hold-out split, worked out once for jobs that read it several times."""
+    return materialise(holdout_split(spark, base).select("user_id", "movie_id", "rating", "split"))
+
+
 def item_similarity_cosine(spark: SparkSession, base: str) -> DataFrame:
     return C.item_cosine(_train(spark, base), min_overlap=2)
 
@@ -56,21 +61,32 @@ def user_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return _user_neighbours(_train(spark, base))
 
 
+def train_rows(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == "train")
+
+
+def _predict_by_users(split: DataFrame) -> DataFrame:
+    return C.predict_user_based(split, _user_neighbours(train_rows(split)))
+
+
+def _predict_by_items(split: DataFrame) -> DataFrame:
+    return C.predict_item_based(split, _item_neighbours(train_rows(split)))
+
+
+def recommend_by_items(train: DataFrame) -> DataFrame:
+    return C.recommend_item_based(train, _item_neighbours(train), 10)
+
+
 def user_cf_predict(spark: SparkSession, base: str) -> DataFrame:
-    split = holdout_split(spark, base)
-    nb = _user_neighbours(split.where(F.col("split") == "train"))
-    return C.predict_user_based(split, nb)
+    return _predict_by_users(written_split(spark, base))
 
 
 def item_cf_predict(spark: SparkSession, base: str) -> DataFrame:
-    split = holdout_split(spark, base)
-    nb = _item_neighbours(split.where(F.col("split") == "train"))
-    return C.predict_item_based(split, nb)
+    return _predict_by_items(written_split(spark, base))
 
 
 def item_cf_recommend(spark: SparkSession, base: str) -> DataFrame:
-    train = _train(spark, base)
-    return C.recommend_item_based(train, _item_neighbours(train), 10)
+    return recommend_by_items(train_rows(written_split(spark, base)))
 
 
 def _keep_mean(spark: SparkSession, mu: float, name: str) -> None:
@@ -79,7 +95,10 @@ def _keep_mean(spark: SparkSession, mu: float, name: str) -> None:
 
 def baseline_biases(spark: SparkSession, base: str) -> DataFrame:
     """Hold-out predictions from biases; the biases and the mean are written as tables."""
-    split = holdout_split(spark, base)
+    return _predict_by_biases(spark, written_split(spark, base))
+
+
+def _predict_by_biases(spark: SparkSession, split: DataFrame) -> DataFrame:
     mu, bu, bi = FM.baseline_biases(split.where(F.col("split") == "train"))
     _keep_mean(spark, mu, "bias-mean")
     return FM.predict_biases(split.where(F.col("split") == "test").select("user_id", "movie_id", "rating"),
@@ -127,9 +146,10 @@ def bias_svd(spark: SparkSession, base: str) -> DataFrame:
 
 def cf_holdout_metrics(spark: SparkSession, base: str) -> DataFrame:
     """RMSE, MAE, R² and coverage of user-based CF, item-based CF and the bias baseline."""
-    parts = []
-    for name, fn in (("user_cf", user_cf_predict), ("item_cf", item_cf_predict), ("baseline", baseline_biases)):
-        parts.append(E.regression_metrics(fn(spark, base)).select(F.lit(name).alias("method"), "*"))
+    split = written_split(spark, base)
+    predicted = {"user_cf": _predict_by_users(split), "item_cf": _predict_by_items(split),
+                 "baseline": _predict_by_biases(spark, split)}
+    parts = [E.regression_metrics(rows).select(F.lit(name).alias("method"), "*") for name, rows in predicted.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -137,15 +157,15 @@ def cf_holdout_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ranking_metrics_at_10(spark: SparkSession, base: str) -> DataFrame:
-    split = holdout_split(spark, base)
-    recs = item_cf_recommend(spark, base)
+    split = written_split(spark, base)
+    recs = recommend_by_items(train_rows(split))
     relevant = split.where((F.col("split") == "test") & (F.col("rating") >= 4)).select("user_id", "movie_id")
     return E.ranking_metrics(recs, relevant, 10)
 
 
 def catalogue_metrics(spark: SparkSession, base: str) -> DataFrame:
-    train = _train(spark, base)
-    recs = materialise(C.recommend_item_based(train, _item_neighbours(train), 10))
+    train = train_rows(written_split(spark, base))
+    recs = materialise(recommend_by_items(train))
     together = recs.select("user_id", F.col("movie_id").alias("a")).join(recs.select("user_id", F.col("movie_id").alias("b")), "user_id")
     listed = together.where("a < b").select("a", "b").distinct()
     return E.catalogue_metrics(recs, train, C.item_cosine(train, 2, asked=listed))
