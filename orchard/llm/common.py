@@ -32,18 +32,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int
     return docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
-#: Rows of long texts that Spark hands to a Python worker at a time, where the session has no smaller limit.
-TEXT_ROWS = 1_000
-
-
-def text_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, after making sure that Python workers of this session get few texts at a time."""
-    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= TEXT_ROWS:
-        conf.set(key, str(TEXT_ROWS))
-    return docs
-
-
 def slices(texts: list[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive runs of texts of about ``most_chars`` characters (one text at least)."""
     part, size = [], 0

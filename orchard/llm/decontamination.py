@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import count_frames, text_batches
-from orchard.session import scratch_path
+from orchard.llm.common import count_frames
+from orchard.session import scratch_path, text_batches
 from orchard.sources.tables import read_table
 
 WINDOW_WORDS = 13

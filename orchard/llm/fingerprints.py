@@ -17,9 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import text_batches
 from orchard.operators.components import connected_components
-from orchard.session import materialise
+from orchard.session import materialise, text_batches
 from orchard.sources.tables import read_table
 
 SHINGLE_WORDS = 3

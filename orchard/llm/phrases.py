@@ -24,9 +24,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import slices, text_batches
+from orchard.llm.common import slices
 from orchard.operators.ranking import top_k
-from orchard.session import materialise
+from orchard.session import materialise, text_batches
 from orchard.sources.tables import read_table
 
 MOST_WORDS = 5

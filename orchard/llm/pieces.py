@@ -24,7 +24,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import slices, text_batches
+from orchard.llm.common import slices
+from orchard.session import text_batches
 from orchard.sources.tables import read_table
 
 SPACE = "▁"

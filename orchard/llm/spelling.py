@@ -21,8 +21,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from orchard.llm.common import count_frames, slices, text_batches
-from orchard.session import materialise
+from orchard.llm.common import count_frames, slices
+from orchard.session import materialise, text_batches
 
 #: Words are runs of these letters, with A-Z in lower case.
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))

@@ -19,8 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orchard.llm.common import count_frames, held_out, text_batches, training_rows
-from orchard.session import materialise
+from orchard.llm.common import count_frames, held_out, training_rows
+from orchard.session import materialise, text_batches
 from orchard.sources.tables import read_table
 
 #: Training documents per class.
