@@ -74,3 +74,14 @@ def test_recommendations_sum_similarities_in_cells(spark):
     recs = C.recommend_item_based(train, near, 2)
     assert "Join" not in recs._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, recs.collect())) == [(1, 1, 12, 0.75), (1, 2, 13, 0.75), (2, 1, 11, 0.5), (2, 2, 12, 0.25)]
+
+
+def test_best_scores_are_passed_on_by_few_tasks(spark, monkeypatch):
+    """Lists of the best scores are shuffled once for each task, not once for each cell."""
+    monkeypatch.setattr(cells, "PART_ROWS", 1)
+    tasks, top_k = [], cells.top_k
+    monkeypatch.setattr(cells, "top_k", lambda scores, *rest: tasks.append(scores.rdd.getNumPartitions()) or top_k(scores, *rest))
+    rows, table = _table(spark, 3, 0)
+    cells.score_pairs(table, table, [(1, 1)], lambda sums, a, b: sums[0].copy(), 3)
+    parts = int(np.ceil(len(rows) ** 0.5))
+    assert tasks[0] <= max(parts, cells.TASKS * spark.sparkContext.defaultParallelism) < parts ** 2
