@@ -19,6 +19,8 @@ SIZE = 32
 SWEEPS = 3
 #: Hash tables, and vectors that a bucket holds on average.
 TABLES, BUCKET = 12, 500
+#: Vectors of either side that a task compares at once; larger buckets are dealt into pieces.
+PIECE = 8_192
 DECIMALS = 9
 
 
@@ -119,8 +121,17 @@ def _linked(queries: DataFrame, others: DataFrame, key: str, k: int, tables: int
                     out["cosine"] += scores[row].tolist()
         return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in out.items()})
 
-    left, right = (df.withColumn("bucket", F.explode(buckets("vector"))).groupBy("bucket") for df in (queries, others))
-    pairs = left.cogroup(right).applyInPandas(compare, "vector array<double>, key long, cosine double")
+    left, right = (materialise(df.withColumn("bucket", F.explode(buckets("vector")))) for df in (queries, others))
+    n_left, n_right = (df.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE).cast("int").alias(name))
+                       for df, name in ((left, "n_left"), (right, "n_right")))
+    pieces = materialise(n_left.join(n_right, "bucket"))
+    of, every = (lambda n: F.pmod(F.xxhash64("vector"), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
+    left = left.join(pieces, "bucket").withColumn("i", of("n_left")).withColumn("j", every("n_right"))
+    right = right.join(pieces, "bucket").withColumn("j", of("n_right")).withColumn("i", every("n_left"))
+    at = ["bucket", "i", "j"]
+    left, right = (df.select(*(F.col(c).alias(c) for c in (*at, *columns))) for df, columns in ((left, ["vector"]), (right, [key, "vector"])))
+    pairs = (left.groupBy(*at).cogroup(right.groupBy(*at))
+             .applyInPandas(compare, "vector array<double>, key long, cosine double"))
     pairs = pairs.groupBy("vector", "key").agg(F.max("cosine").alias("cosine"))
     best = top_k(pairs, "vector", [F.col("cosine").desc(), F.col("key")], k)
     ordered = F.array_sort(F.collect_list(F.struct("rank", "key")))

@@ -82,6 +82,19 @@ def test_nearest_vectors(spark):
     assert all(len(r.links) == 2 for r in few)
 
 
+def test_large_buckets_are_compared_in_pieces(spark, monkeypatch):
+    """A bucket dealt into pieces gives the same nearest vectors as one compared whole."""
+    monkeypatch.setattr(V, "PIECE", 40)
+    points = np.random.default_rng(6).normal(size=(400, V.SIZE))
+    rows = V.unit(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")).cache()
+    got = V.nearest(rows.where("id % 4 = 0"), rows.where("id % 4 > 0"), "id").collect()
+    unit = {r.id: np.array(r.vector) for r in rows.collect()}
+    others = [i for i in unit if i % 4]
+    assert len(got) == 100
+    for r in got:
+        assert r.links == sorted(others, key=lambda i: -(unit[i] @ np.array(r.vector)))[:10]
+
+
 def test_related_tags_link_movies_without_shared_ones(spark):
     groups = [["space", "alien", "laser", "robot"], ["love", "kiss", "wedding", "paris"]]
     pick = np.random.default_rng(4)
