@@ -62,3 +62,10 @@ def test_machines_flag_by_the_sign_of_the_margin(spark, small, job):
     tests = cards._complete(cards.payments(spark, small).where("split = 'test'"), cards.NUMERIC).count()
     assert rows.count() == tests == rows.select("txn_id").distinct().count()
     assert rows.where(F.col("predicted") != (F.col("margin") > 0)).count() == 0
+
+
+def test_clusters_are_fitted_in_few_parts(spark, small, monkeypatch):
+    """Each of hundreds of jobs reports once per part, so parts must not grow with the payments."""
+    points = cards._cluster_points
+    monkeypatch.setattr(cards, "_cluster_points", lambda *where: points(*where).repartition(40))
+    assert cards.card_kmeans_model(spark, small, seeds=(1,))[1].rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
